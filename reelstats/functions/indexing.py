@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelstats.session import checkpoint_root
+
 
 def with_position(
     df: DataFrame, order: list[Column], name: str = "position", start: int = 1
@@ -23,6 +25,7 @@ def with_position(
     rows equal in every ordering column get consecutive positions in any order.
     The sorted rows are checkpointed to the session's checkpoint folder.
     """
+    checkpoint_root(df.sparkSession)
     pinned = (
         df.orderBy(*order)
         .withColumn("_part", F.spark_partition_id())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -28,7 +29,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and written tables.
 
     Reads ``spark.checkpoint.dir`` (or the directory set on the context).
-    The library never picks a machine-local folder itself.
+    Only a session with a ``local`` master and no folder set gets a private
+    temporary folder; on a cluster a missing setting is an error, never a
+    machine-local fallback.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
@@ -36,6 +39,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         if root:
             spark.sparkContext.setCheckpointDir(root)
             root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="reelstats-checkpoints-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "No checkpoint folder: set spark.checkpoint.dir to a shared location "
