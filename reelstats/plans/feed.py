@@ -55,7 +55,8 @@ def apply_feed(
     """
     versions = committed_versions(spark, root)
     if not versions:
-        updates.base_versions(raw_ratings).write.mode("overwrite").parquet(f"{root}/v=-1")
+        base = updates.merge_versions(updates.base_versions(raw_ratings))
+        base.write.mode("overwrite").parquet(f"{root}/v=-1")
         versions = [-1]
     applied = versions[-1]
     pending_ids = sorted(

@@ -1,0 +1,54 @@
+"""Epoch-versioned tables for ``foreachBatch`` sinks.
+
+Each micro-batch writes new versions of its tables under
+``<root>/<name>/epoch=<n>`` and then a commit marker ``<root>/_commits/<n>``.
+A replayed epoch whose marker exists is skipped; an epoch without a marker is
+simply written again (overwrite). Readers only ever see committed epochs, so
+a stop at any point leaves a consistent state, and together with the
+stream's checkpoint no row is lost or applied twice.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from reelstats import fs
+
+BASE_EPOCH = -1
+
+
+class VersionedTables:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _marker(self, epoch: int) -> str:
+        return f"{self.root}/_commits/{epoch}"
+
+    def is_committed(self, epoch: int) -> bool:
+        return fs.exists(self.spark, self._marker(epoch))
+
+    def committed_epochs(self) -> list[int]:
+        return sorted(int(n) for n in fs.list_names(self.spark, f"{self.root}/_commits") if n.lstrip("-").isdigit())
+
+    def latest_before(self, epoch: int) -> int | None:
+        earlier = [e for e in self.committed_epochs() if e < epoch]
+        return earlier[-1] if earlier else None
+
+    def path(self, name: str, epoch: int) -> str:
+        return f"{self.root}/{name}/epoch={epoch}"
+
+    def read(self, name: str, epoch: int) -> DataFrame:
+        return self.spark.read.parquet(self.path(name, epoch))
+
+    def write(self, name: str, epoch: int, df: DataFrame) -> None:
+        df.write.mode("overwrite").parquet(self.path(name, epoch))
+
+    def commit(self, epoch: int) -> None:
+        fs.touch(self.spark, self._marker(epoch), str(epoch))
+
+    def latest(self, name: str) -> DataFrame:
+        epochs = self.committed_epochs()
+        if not epochs:
+            raise RuntimeError(f"no committed version under {self.root}")
+        return self.read(name, epochs[-1])
