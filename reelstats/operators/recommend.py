@@ -65,7 +65,11 @@ def fit_recommender(
     num_blocks: int | None = None,
 ) -> Recommender:
     """Fit ALS on ``user_id, movie_id, rating`` rows (repeats count as
-    separate observations, as in the training table)."""
+    separate observations, as in the training table).
+
+    ``num_blocks`` (user and item blocks) defaults to the cluster's default
+    parallelism, at least MLlib's 10, so the fit spreads over every core.
+    """
     bounds = train_rows.agg(
         F.min("user_id").alias("ul"),
         F.max("user_id").alias("uh"),
@@ -88,8 +92,8 @@ def fit_recommender(
         nonnegative=False,
         seed=seed,
     )
-    if num_blocks:
-        als = als.setNumUserBlocks(num_blocks).setNumItemBlocks(num_blocks)
+    blocks = num_blocks or max(10, train_rows.sparkSession.sparkContext.defaultParallelism)
+    als = als.setNumUserBlocks(blocks).setNumItemBlocks(blocks)
     model = als.fit(rows.select("user_idx", "movie_idx", "rating"))
     return Recommender(model, user_index, item_index)
 
