@@ -133,3 +133,23 @@ NULL_COUNTS_SQL = "\nUNION ALL\n".join(
         ),
     ]
 )
+
+
+def _shape_sql(name: str, columns: list[str]) -> str:
+    listed = ", ".join(f"'{c}'" for c in columns)
+    return (
+        f"SELECT '{name}' AS table_name, count(*) AS n_rows, CAST({len(columns)} AS INTEGER) AS n_columns, "
+        f"[{listed}] AS column_names FROM {name}"
+    )
+
+
+TABLE_SHAPE_SQL = "\nUNION ALL\n".join(
+    [
+        _shape_sql("movie_ratings", ["userId", "movieId", "rating", "timestamp"]),
+        _shape_sql("movie_catalog", ["movieId", "title", "genres"]),
+        _shape_sql("movie_links", ["movieId", "imdbId", "tmdbId"]),
+        _shape_sql("movie_tags", ["userId", "movieId", "tag", "timestamp"]),
+        _shape_sql("rating_updates", ["userId", "movieId", "rating", "timestamp", "arrivedAt", "batchId"]),
+        _shape_sql("app_requests", ["requestId", "requestedAt", "method", "path", "formField", "formValue"]),
+    ]
+)

@@ -69,6 +69,7 @@ def requests_for(valid_requests: DataFrame, route: str) -> DataFrame:
 
 
 VALIDATE_APP_REQUESTS_SQL = """
+SELECT * FROM (
 WITH one AS (SELECT DISTINCT ON (requestId) * FROM app_requests ORDER BY requestId),
 routed AS (
   SELECT requestId AS request_id, requestedAt AS requested_at,
@@ -89,5 +90,38 @@ parsed AS (
 SELECT request_id, requested_at, route,
   CASE WHEN route IN ('recommend_movies', 'recommend_users', 'movie_rating') THEN id END AS target_id,
   CASE WHEN route IN ('recommend_movies', 'recommend_users', 'movie_rating') AND id IS NULL THEN 'bad_id' ELSE 'ok' END AS status
-FROM parsed
+FROM parsed)
 """
+
+
+_VALID = """valid AS (
+  SELECT userId AS user_id, movieId AS movie_id, rating FROM movie_ratings
+  WHERE userId IS NOT NULL AND movieId IS NOT NULL AND rating IS NOT NULL AND timestamp IS NOT NULL
+    AND rating IN (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0)
+    AND timestamp >= 788918400 AND timestamp < 1709251200),
+title_counts AS (SELECT movieId, title, count(*) AS n FROM movie_catalog GROUP BY movieId, title),
+titles AS (SELECT movieId AS movie_id, title FROM (
+  SELECT *, row_number() OVER (PARTITION BY movieId ORDER BY n DESC, title) AS k FROM title_counts) WHERE k = 1),
+means AS (SELECT a.movie_id, t.title, a.avg_rating FROM
+  (SELECT movie_id, avg(rating) AS avg_rating FROM valid GROUP BY movie_id) a
+  LEFT JOIN titles t ON a.movie_id = t.movie_id)"""
+
+ANSWER_MOVIE_RATING_REQUESTS_SQL = (
+    "WITH " + _VALID + ",\nreq AS (" + VALIDATE_APP_REQUESTS_SQL + ")\n"
+    + """SELECT request_id, m.movie_id, m.title, m.avg_rating
+FROM req JOIN means m ON req.target_id = m.movie_id
+WHERE route = 'movie_rating' AND status = 'ok'"""
+)
+
+ANSWER_LISTING_REQUESTS_SQL = (
+    "WITH " + _VALID + ",\nreq AS (" + VALIDATE_APP_REQUESTS_SQL + """),
+pages AS (
+  SELECT 'movie_ratings_page' AS route, CAST(row_number() OVER (ORDER BY movie_id) AS INTEGER) AS rank, * FROM means
+  UNION ALL
+  SELECT 'best_movies', CAST(row_number() OVER (ORDER BY avg_rating DESC, movie_id) AS INTEGER), * FROM means
+  UNION ALL
+  SELECT 'worst_movies', CAST(row_number() OVER (ORDER BY avg_rating, movie_id) AS INTEGER), * FROM means)
+SELECT request_id, rank, movie_id, title, avg_rating
+FROM req JOIN pages p ON req.route = p.route
+WHERE p.rank <= 50 AND status = 'ok'"""
+)

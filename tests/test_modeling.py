@@ -21,6 +21,9 @@ SQL_CASES = {
     "regression_metrics": (modeling.regression_metrics, training.REGRESSION_METRICS_SQL, 6),
     "linear_baseline": (modeling.linear_baseline, training.LINEAR_BASELINE_SQL, 6),
     "validate_app_requests": (modeling.validate_app_requests, requests.VALIDATE_APP_REQUESTS_SQL, 10),
+    "answer_movie_rating_requests": (
+        modeling.answer_movie_rating_requests, requests.ANSWER_MOVIE_RATING_REQUESTS_SQL, 10),
+    "answer_listing_requests": (modeling.answer_listing_requests, requests.ANSWER_LISTING_REQUESTS_SQL, 10),
 }
 
 
