@@ -181,8 +181,21 @@ def apply_volume_batch(state: VersionedTables, batch: DataFrame, epoch: int, lat
         return
     prev = state.latest_before(epoch)
     arrivals = batch.groupBy(*RATING_KEY).agg(F.min("arrivedAt").alias("first_arrival"))
-    seen = arrivals if prev is None else state.read("first_arrivals", prev).unionByName(arrivals)
-    seen = seen.groupBy(*RATING_KEY).agg(F.min("first_arrival").alias("first_arrival"))
+    if prev is None:
+        seen = arrivals
+    else:
+        # Only ratings present in this micro-batch can change; the rest of the
+        # state is carried over untouched. Null-safe keys: a null rating is a value here.
+        before = state.read("first_arrivals", prev)
+        on = [before[c].eqNullSafe(arrivals[c]) for c in RATING_KEY]
+        touched_before = before.join(arrivals.select(*RATING_KEY), on, "left_semi")
+        untouched = before.join(arrivals.select(*RATING_KEY), on, "left_anti")
+        merged = (
+            touched_before.unionByName(arrivals)
+            .groupBy(*RATING_KEY)
+            .agg(F.min("first_arrival").alias("first_arrival"))
+        )
+        seen = untouched.unionByName(merged)
     state.write("first_arrivals", epoch, seen)
     seen = state.read("first_arrivals", epoch)
     progress_s = F.unix_seconds(seen.select(F.max("first_arrival")).scalar())
