@@ -87,3 +87,76 @@ LEFT JOIN (SELECT movie_id, list(genre ORDER BY pos) AS genre_list FROM (
     SELECT movie_id, genre, min(pos) AS pos FROM genre_pieces WHERE genre <> '' GROUP BY movie_id, genre)
   GROUP BY movie_id) g ON m.movie_id = g.movie_id""",
 )
+
+
+def dated_movies(movies: DataFrame) -> DataFrame:
+    """Catalog movies whose title passes the prefix year rule (the training filter)."""
+    return movies.where(keeps_prefix_year(F.col("title"))).select("movie_id", "title", "genres")
+
+
+def release_year(movies: DataFrame) -> DataFrame:
+    """Prefix-rule movies with their year (null when the tail is not a number)."""
+    return movies.where(keeps_prefix_year(F.col("title"))).select(
+        "movie_id", "title", year_prefix(F.col("title")).alias("year")
+    )
+
+
+def release_year_strict(movies: DataFrame) -> DataFrame:
+    """Movies whose tail is a four-digit year starting with 1 or 2."""
+    y = year_strict(F.col("title"))
+    return movies.select("movie_id", "title", y.alias("year")).where(F.col("year").isNotNull())
+
+
+def release_decade(movies: DataFrame) -> DataFrame:
+    """Movies with a lenient year, with their decade."""
+    y = year_lenient(F.col("title"))
+    return movies.select(
+        "movie_id",
+        "title",
+        y.alias("year"),
+        decade_label(y).alias("decade"),
+    ).where(F.col("year").isNotNull())
+
+
+def split_genres(movies: DataFrame) -> DataFrame:
+    """One row per movie and genre, with the genre's place in the list."""
+    return movies.select("movie_id", F.posexplode("genre_list").alias("pos", "genre")).select(
+        "movie_id", (F.col("pos") + 1).cast("int").alias("position"), "genre"
+    )
+
+
+def genres_to_string(movies: DataFrame) -> DataFrame:
+    """Each movie's cleaned genre list as comparable text."""
+    return movies.select("movie_id", genre_text(F.col("genre_list")).alias("genre_text"))
+
+
+DATED_MOVIES_SQL = with_ctes(
+    MOVIES_CTE, TITLE_YEARS_CTE,
+    body="SELECT m.movie_id, m.title, m.genres FROM movies m JOIN title_years y ON m.movie_id = y.movie_id WHERE keep_prefix",
+)
+RELEASE_YEAR_SQL = with_ctes(
+    MOVIES_CTE, TITLE_YEARS_CTE, body="SELECT movie_id, title, year_prefix AS year FROM title_years WHERE keep_prefix"
+)
+RELEASE_YEAR_STRICT_SQL = with_ctes(
+    MOVIES_CTE, TITLE_YEARS_CTE,
+    body="SELECT movie_id, title, year_strict AS year FROM title_years WHERE year_strict IS NOT NULL",
+)
+RELEASE_DECADE_SQL = with_ctes(
+    MOVIES_CTE, TITLE_YEARS_CTE,
+    body="""SELECT movie_id, title, year_lenient AS year,
+  CAST(year_lenient - ((year_lenient % 10) + 10) % 10 AS VARCHAR) || 's' AS decade
+FROM title_years WHERE year_lenient IS NOT NULL""",
+)
+SPLIT_GENRES_SQL = with_ctes(
+    MOVIES_CTE, MOVIE_GENRES_CTE,
+    body="""SELECT movie_id, CAST(row_number() OVER (PARTITION BY movie_id ORDER BY pos) AS INTEGER) AS position, genre
+FROM (SELECT movie_id, genre, min(pos) AS pos FROM genre_pieces WHERE genre <> '' GROUP BY movie_id, genre)""",
+)
+GENRES_TO_STRING_SQL = with_ctes(
+    MOVIES_CTE, MOVIE_GENRES_CTE,
+    body="""SELECT m.movie_id, coalesce(array_to_string(g.genre_list, '|'), '') AS genre_text
+FROM movies m LEFT JOIN (
+  SELECT movie_id, list(genre ORDER BY pos) AS genre_list FROM (
+    SELECT movie_id, genre, min(pos) AS pos FROM genre_pieces WHERE genre <> '' GROUP BY movie_id, genre)
+  GROUP BY movie_id) g ON m.movie_id = g.movie_id""",
+)

@@ -128,3 +128,44 @@ SELECT movieId AS movie_id, imdbId AS imdb_id, tmdbId AS tmdb_id FROM movie_link
 MOVIE_TITLE_SQL_TEMPLATE = with_ctes(
     MOVIES_CTE, body="SELECT movie_id, title FROM movies WHERE movie_id = {movie_id}"
 )
+
+
+# Epoch seconds that map to a representable timestamp (years 1 to 9999).
+_FIRST_REPRESENTABLE_SECOND = -62135596800
+_LAST_REPRESENTABLE_SECOND = 253402300799
+
+
+def epoch_to_timestamp(seconds):
+    """Epoch seconds to UTC wall-clock time; null (not an error) when the
+    value is outside the representable years, as millisecond values are."""
+    in_range = seconds.between(_FIRST_REPRESENTABLE_SECOND, _LAST_REPRESENTABLE_SECOND)
+    return F.when(in_range, epoch_to_utc(seconds))
+
+
+def normalize_columns(raw_ratings: DataFrame) -> DataFrame:
+    """Every raw rating row in snake_case with canonical types, unvalidated:
+    times outside the representable range become null instead of failing."""
+    return raw_ratings.select(
+        F.col("userId").alias("user_id"),
+        F.col("movieId").alias("movie_id"),
+        F.col("rating"),
+        epoch_to_timestamp(F.col("timestamp")).alias("rated_at"),
+    )
+
+
+def rating_triples(valid: DataFrame) -> DataFrame:
+    """The ``user_id, movie_id, rating`` columns models train on."""
+    return valid.select("user_id", "movie_id", "rating")
+
+
+RATING_TRIPLES_SQL = with_ctes(VALID_RATINGS_CTE, body="SELECT user_id, movie_id, rating FROM valid")
+NORMALIZE_COLUMNS_SQL = """
+SELECT userId AS user_id, movieId AS movie_id, rating,
+  CASE WHEN timestamp BETWEEN -62135596800 AND 253402300799 THEN make_timestamp(timestamp * 1000000) END AS rated_at
+FROM movie_ratings
+"""
+EPOCH_TO_TIMESTAMP_SQL = """
+SELECT DISTINCT timestamp,
+  CASE WHEN timestamp BETWEEN -62135596800 AND 253402300799 THEN make_timestamp(timestamp * 1000000) END AS rated_at
+FROM movie_ratings
+"""

@@ -349,3 +349,42 @@ WHERE userId IS NOT NULL AND movieId IS NOT NULL AND rating IS NOT NULL AND time
   AND rating IN (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0)
   AND timestamp >= 788918400 AND timestamp < 1709251200
 """
+
+
+# ---------------------------------------------------------------- building blocks
+def rating_triples(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clean.rating_triples(Inputs(spark, data_dir).valid)
+
+
+def normalize_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clean.normalize_columns(Inputs(spark, data_dir).raw("movie_ratings"))
+
+
+def epoch_to_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct raw rating time with its UTC wall-clock time."""
+    raw = Inputs(spark, data_dir).raw("movie_ratings").select("timestamp").distinct()
+    return raw.select("timestamp", clean.epoch_to_timestamp(F.col("timestamp")).alias("rated_at"))
+
+
+def dated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.dated_movies(Inputs(spark, data_dir).movies)
+
+
+def release_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.release_year(Inputs(spark, data_dir).movies)
+
+
+def release_year_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.release_year_strict(Inputs(spark, data_dir).movies)
+
+
+def release_decade(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.release_decade(Inputs(spark, data_dir).movies)
+
+
+def split_genres(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.split_genres(Inputs(spark, data_dir).movies)
+
+
+def genres_to_string(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.genres_to_string(Inputs(spark, data_dir).movies)
