@@ -154,3 +154,28 @@ def test_recommend_from_ratings_laws(spark, small_dir):
         recs.sort(key=lambda r: r.rank)
         assert len({r.movie_id for r in recs}) == len(recs)
         assert all(a.score >= b.score - 1e-6 for a, b in zip(recs, recs[1:]))
+
+
+def test_shipped_matrix_top_k_matches_mllib(spark, small_dir):
+    from reelstats.operators import recommend
+
+    rec = modeling.shared_recommender(spark, small_dir)
+    fast = {(r.user_id, r.rank): r.score for r in recommend.recommend_for_all_users(rec, 10).collect()}
+    slow = {(r.user_id, r.rank): r.score for r in recommend.recommend_for_all_users_mllib(rec, 10).collect()}
+    assert fast.keys() == slow.keys()
+    assert all(abs(fast[key] - slow[key]) <= 1e-5 * max(1.0, abs(slow[key])) for key in slow)
+
+
+def test_subset_fallback_beyond_the_size_bound(spark, small_dir, monkeypatch):
+    from reelstats.operators import recommend
+
+    rec = modeling.shared_recommender(spark, small_dir)
+    users = modeling._requested_ids(spark, small_dir, "recommend_movies")
+    fast = {(r.user_id, r.rank): r.score for r in recommend.recommend_for_users(rec, users).collect()}
+    fast_movies = {(r.movie_id, r.rank): r.score for r in recommend.recommend_for_all_movies(rec).collect()}
+    monkeypatch.setattr(recommend, "MAX_SHIPPED_FACTOR_BYTES", 0)
+    slow = {(r.user_id, r.rank): r.score for r in recommend.recommend_for_users(rec, users).collect()}
+    slow_movies = {(r.movie_id, r.rank): r.score for r in recommend.recommend_for_all_movies(rec).collect()}
+    for a, b in ((fast, slow), (fast_movies, slow_movies)):
+        assert a.keys() == b.keys()
+        assert all(abs(a[key] - b[key]) <= 1e-5 * max(1.0, abs(b[key])) for key in b)
