@@ -52,3 +52,25 @@ def dense_index(ids: DataFrame, id_col: str, name: str) -> DataFrame:
     return with_position(distinct, [F.col(id_col)], name=name, start=0).withColumn(
         name, F.col(name).cast("int")
     )
+
+
+def with_running_total(df: DataFrame, order: list[Column], value: str, name: str) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over all rows up to and including
+    this one in the total order ``order``, computed like :func:`with_position`
+    (per-partition sums and offsets; each window covers one partition)."""
+    checkpoint_root(df.sparkSession)
+    pinned = (
+        df.orderBy(*order)
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_mono", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+    )
+    sums = pinned.groupBy("_part").agg(F.sum(value).alias("_sum"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select("_part", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy("_part").orderBy("_mono").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        pinned.join(F.broadcast(offsets), "_part")
+        .withColumn(name, F.col("_offset") + F.sum(value).over(within))
+        .drop("_part", "_mono", "_offset")
+    )

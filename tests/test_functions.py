@@ -142,3 +142,26 @@ def test_lookups_on_tiny_fixture(tiny):
     assert [(r.user_id, r.movie_id) for r in head] == [(1, 1), (1, 2), (1, 3)]
     big_head = lookups.ratings_head(valid, 200_000).collect()
     assert [(r.user_id, r.movie_id) for r in big_head] == sorted((r.user_id, r.movie_id) for r in valid.collect())
+
+
+def test_large_head_matches_sql(spark, odd_dir, monkeypatch):
+    from reelstats.plans import jobs
+    from tests.compare import assert_same_rows
+
+    monkeypatch.setattr(lookups, "IN_MEMORY_HEAD_ROWS", 10)
+    sql = lookups.RATINGS_HEAD_20_SQL.replace("LIMIT 20", "LIMIT 5000")
+    df = jobs.ratings_head(spark, odd_dir, 5000)
+    assert_same_rows(df, odd_dir, sql)
+    first = [(r.user_id, r.movie_id, r.rated_at, r.rating) for r in df.orderBy("user_id", "movie_id", "rated_at", "rating").collect()]
+    assert len(first) == 5000
+
+
+def test_running_total(spark):
+    from reelstats.functions.indexing import with_running_total
+
+    df = spark.createDataFrame([(i, i % 3) for i in range(1, 200)], "k int, v int").repartition(5)
+    rows = with_running_total(df, [F.col("k")], "v", "total").orderBy("k").collect()
+    running = 0
+    for r in rows:
+        running += r.v
+        assert r.total == running
