@@ -148,26 +148,16 @@ def movie_mean_histogram(valid: DataFrame, bins: int = 10) -> DataFrame:
     if bins < 1:
         raise ValueError("bins must be at least 1")
     tenths = _rounded_tenths(valid)
-    bounds = tenths.agg(F.min("t").alias("lo"), F.max("t").alias("hi"))
-    nbins = F.when(F.col("hi") == F.col("lo"), F.lit(1)).otherwise(F.lit(bins))
-    with_bins = bounds.select("lo", "hi", nbins.alias("nb"))
-    # The single row of bounds is attached through a constant key: a broadcast of one row.
-    keyed_bounds = with_bins.withColumn("_one", F.lit(1))
-    placed = tenths.withColumn("_one", F.lit(1)).join(F.broadcast(keyed_bounds), "_one").select(
-        F.when(F.col("hi") == F.col("lo"), F.lit(1))
-        .otherwise(
-            F.least(
-                F.col("nb"),
-                F.floor(((F.col("t") - F.col("lo")) * F.col("nb")) / (F.col("hi") - F.col("lo"))).cast("int")
-                + 1,
-            )
-        )
-        .alias("bin")
+    bounds = tenths.agg(F.min("t").alias("lo"), F.max("t").alias("hi")).select(
+        "lo", "hi", F.when(F.col("hi") == F.col("lo"), F.lit(1)).otherwise(F.lit(bins)).alias("nb")
     )
-    counts = placed.groupBy("bin").agg(F.count(F.lit(1)).alias("n_movies"))
-    all_bins = keyed_bounds.select(
-        "lo", "hi", "nb", F.explode(F.sequence(F.lit(1), F.col("nb"))).alias("bin")
+    # The bounds are scalar subqueries, evaluated once inside the plan.
+    lo, hi, nb = (bounds.select(c).scalar() for c in ("lo", "hi", "nb"))
+    bin_of = F.when(hi == lo, F.lit(1)).otherwise(
+        F.least(nb, F.floor(((F.col("t") - lo) * nb) / (hi - lo)).cast("int") + 1)
     )
+    counts = tenths.select(bin_of.alias("bin")).groupBy("bin").agg(F.count(F.lit(1)).alias("n_movies"))
+    all_bins = bounds.select("lo", "hi", "nb", F.explode(F.sequence(F.lit(1), F.col("nb"))).alias("bin"))
     width_num = F.col("hi") - F.col("lo")
     denom = F.col("nb") * 10.0
     return all_bins.join(counts, "bin", "left").select(

@@ -11,9 +11,7 @@ from reelstats.operators import recommend, training
 
 def _planted(spark, user_offset: int = 0):
     # A made-up full 200 x 100 matrix of rank at most 3, in half stars.
-    u = spark.range(200).withColumnRenamed("id", "u")
-    i = spark.range(100).withColumnRenamed("id", "i")
-    grid = u.join(i, how="cross")
+    grid = spark.range(200 * 100).select((F.col("id") / 100).cast("bigint").alias("u"), (F.col("id") % 100).alias("i"))
     rating = (1 + (F.col("u") % 4) * (F.col("i") % 3) + (F.col("u") % 2) * (F.col("i") % 4)).cast("double") / 2
     return grid.select(
         (F.col("u") + F.lit(user_offset)).alias("user_id"), F.col("i").alias("movie_id"), rating.alias("rating")
