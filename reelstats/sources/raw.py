@@ -1,7 +1,7 @@
 """The raw tables of the rating service, read with declared schemas.
 
 Column names keep the source's camelCase; nothing is cleaned here. A declared
-schema means no inference pass and a fixed contract with the files.
+schema means no inference pass and a fixed, checked shape for the files.
 """
 
 from __future__ import annotations

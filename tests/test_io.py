@@ -6,7 +6,6 @@ import glob
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from reelstats.plans import io
 from reelstats.session import scratch_path
