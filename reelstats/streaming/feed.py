@@ -51,6 +51,14 @@ def _run(stream_writer, checkpoint: str, available_now: bool) -> None:
 
 
 # ---------------------------------------------------------------- current ratings and movie means
+# The current table is a snapshot plus the changed versions of later epochs
+# ("deltas"): a micro-batch writes only the pairs it touched, and every
+# ``compact_every`` epochs the deltas are folded into a new snapshot. Reading
+# merges the newest snapshot with the deltas after it (the version order makes
+# that merge exact in any order).
+DEFAULT_COMPACT_EVERY = 16
+
+
 def _movie_sums(versions: DataFrame) -> DataFrame:
     return versions.groupBy("movie_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s")
@@ -58,28 +66,44 @@ def _movie_sums(versions: DataFrame) -> DataFrame:
 
 
 def initialize_current(state: VersionedTables, raw_ratings: DataFrame) -> None:
-    """Version ``-1``: the base ratings, one row per pair, and their movie sums."""
+    """Epoch ``-1``: the base ratings, one row per pair, and their movie sums."""
     if state.is_committed(BASE_EPOCH):
         return
     current = updates.merge_versions(updates.base_versions(raw_ratings))
-    state.write("current", BASE_EPOCH, current)
-    state.write("movie_sums", BASE_EPOCH, _movie_sums(state.read("current", BASE_EPOCH)))
+    state.write("snapshot", BASE_EPOCH, current)
+    state.write("movie_sums", BASE_EPOCH, _movie_sums(state.read("snapshot", BASE_EPOCH)))
     state.commit(BASE_EPOCH)
 
 
-def apply_current_batch(state: VersionedTables, batch: DataFrame, epoch: int) -> None:
-    """Merge one micro-batch into the current table and movie sums."""
+def _current_as_of(state: VersionedTables, epoch: int, pairs: DataFrame | None = None) -> DataFrame:
+    """The current versions after committed epoch ``epoch`` (all pairs, or only
+    ``pairs``): newest snapshot at or before it, merged with later deltas."""
+    snapshots = [e for e in state.committed_epochs() if e <= epoch and state.has("snapshot", e)]
+    base_epoch = snapshots[-1]
+    parts = [state.read("snapshot", base_epoch)]
+    deltas = state.read_committed("delta", after=base_epoch)
+    if deltas is not None:
+        parts.append(deltas.where(F.col("epoch") <= epoch).drop("epoch"))
+    if pairs is not None:
+        parts = [p.join(pairs, ["user_id", "movie_id"], "left_semi") for p in parts]
+    if len(parts) == 1 and pairs is None:
+        return parts[0]
+    return updates.merge_versions(*parts)
+
+
+def apply_current_batch(
+    state: VersionedTables, batch: DataFrame, epoch: int, compact_every: int = DEFAULT_COMPACT_EVERY
+) -> None:
+    """Merge one micro-batch: write the touched pairs' new versions and the
+    movie sums with the changed ratings' old values replaced."""
     if state.is_committed(epoch):
         return
     prev = state.latest_before(epoch)
-    current = state.read("current", prev)
-    sums = state.read("movie_sums", prev)
     arrived = updates.update_versions(batch)
     touched = arrived.select("user_id", "movie_id").distinct()
-    old = current.join(touched, ["user_id", "movie_id"], "left_semi")
+    old = _current_as_of(state, prev, touched)
     new = updates.merge_versions(old, arrived)
-    untouched = current.join(touched, ["user_id", "movie_id"], "left_anti")
-    state.write("current", epoch, untouched.unionByName(new.select(*updates.VERSION_COLUMNS)))
+    state.write("delta", epoch, new.select(*updates.VERSION_COLUMNS))
     delta = (
         _movie_sums(new)
         .unionByName(_movie_sums(old).select("movie_id", (-F.col("n")).alias("n"), (-F.col("s")).alias("s")))
@@ -87,12 +111,21 @@ def apply_current_batch(state: VersionedTables, batch: DataFrame, epoch: int) ->
         .agg(F.sum("n").alias("n"), F.sum("s").alias("s"))
     )
     merged = (
-        sums.unionByName(delta)
+        state.read("movie_sums", prev)
+        .unionByName(delta)
         .groupBy("movie_id")
         .agg(F.sum("n").alias("n"), F.sum("s").alias("s"))
         .where(F.col("n") > 0)
     )
     state.write("movie_sums", epoch, merged)
+    committed = state.committed_epochs()
+    last_snapshot = max(e for e in committed if state.has("snapshot", e))
+    if len([e for e in committed if e > last_snapshot]) + 1 >= compact_every:
+        parts = [state.read("snapshot", last_snapshot), state.read("delta", epoch)]
+        since = state.read_committed("delta", after=last_snapshot)
+        if since is not None:
+            parts.append(since.drop("epoch"))
+        state.write("snapshot", epoch, updates.merge_versions(*parts))
     state.commit(epoch)
 
 
@@ -103,15 +136,19 @@ def run_current_ratings(
     state_root: str,
     checkpoint: str,
     available_now: bool = True,
+    compact_every: int = DEFAULT_COMPACT_EVERY,
 ):
     state = VersionedTables(spark, state_root)
     initialize_current(state, raw_ratings)
-    writer = feed.writeStream.foreachBatch(lambda df, epoch: apply_current_batch(state, df, epoch))
+    writer = feed.writeStream.foreachBatch(
+        lambda df, epoch: apply_current_batch(state, df, epoch, compact_every)
+    )
     return _run(writer, checkpoint, available_now)
 
 
 def current_ratings(spark: SparkSession, state_root: str) -> DataFrame:
-    return updates.current_ratings(VersionedTables(spark, state_root).latest("current"))
+    state = VersionedTables(spark, state_root)
+    return updates.current_ratings(_current_as_of(state, state.committed_epochs()[-1]))
 
 
 def movie_means(spark: SparkSession, state_root: str) -> DataFrame:
@@ -138,15 +175,10 @@ def user_activity_updates(feed: DataFrame) -> DataFrame:
 
 
 def apply_user_activity_batch(state: VersionedTables, changed: DataFrame, epoch: int) -> None:
-    """Replace the rows of users whose totals changed in this micro-batch."""
+    """Append the new totals of users that changed in this micro-batch."""
     if state.is_committed(epoch):
         return
-    prev = state.latest_before(epoch)
-    rows = changed.select(F.col("userId").alias("user_id"), "n_ratings", "last_ts")
-    if prev is not None:
-        kept = state.read("users", prev).join(rows.select("user_id"), "user_id", "left_anti")
-        rows = kept.unionByName(rows)
-    state.write("users", epoch, rows)
+    state.write("user_changes", epoch, changed.select(F.col("userId").alias("user_id"), "n_ratings", "last_ts"))
     state.commit(epoch)
 
 
@@ -161,8 +193,10 @@ def run_user_activity(spark: SparkSession, feed: DataFrame, state_root: str, che
 
 
 def user_activity(spark: SparkSession, state_root: str) -> DataFrame:
-    users = VersionedTables(spark, state_root).latest("users")
-    return users.select("user_id", "n_ratings", epoch_to_utc(F.col("last_ts")).alias("last_rated_at"))
+    """Each user's latest totals: the row of the newest epoch that changed them."""
+    changes = VersionedTables(spark, state_root).read_committed("user_changes")
+    latest = changes.groupBy("user_id").agg(F.max_by(F.struct("n_ratings", "last_ts"), F.col("epoch")).alias("w"))
+    return latest.select("user_id", "w.n_ratings", epoch_to_utc(F.col("w.last_ts")).alias("last_rated_at"))
 
 
 # ---------------------------------------------------------------- hourly volume

@@ -47,6 +47,24 @@ class VersionedTables:
     def commit(self, epoch: int) -> None:
         fs.touch(self.spark, self._marker(epoch), str(epoch))
 
+    def has(self, name: str, epoch: int) -> bool:
+        return fs.exists(self.spark, f"{self.path(name, epoch)}/_SUCCESS")
+
+    def read_committed(self, name: str, after: int | None = None) -> DataFrame | None:
+        """Every committed epoch's ``name`` table (epochs after ``after``), with
+        an ``epoch`` column, in one scan; ``None`` when there is none.
+
+        Folders of epochs that never committed are pruned away by the
+        ``epoch`` partition filter.
+        """
+        from pyspark.sql import functions as F
+
+        epochs = [e for e in self.committed_epochs() if (after is None or e > after) and self.has(name, e)]
+        if not epochs:
+            return None
+        table = self.spark.read.option("basePath", f"{self.root}/{name}").parquet(f"{self.root}/{name}")
+        return table.where(F.col("epoch").isin(epochs)).withColumn("epoch", F.col("epoch").cast("int"))
+
     def latest(self, name: str) -> DataFrame:
         epochs = self.committed_epochs()
         if not epochs:
