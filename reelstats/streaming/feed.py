@@ -200,12 +200,53 @@ def user_activity(spark: SparkSession, state_root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- hourly volume
-def _event_hour(ts):
-    return epoch_to_utc(ts - F.pmod(ts, F.lit(3600)))
+# State: each rating's earliest arrival, kept as a snapshot plus per-epoch
+# deltas (keys that are new or arrived earlier than known), and per-hour
+# on-time and late counts maintained from those deltas. A micro-batch writes
+# its deltas and the small hours table; it never rewrites the arrivals.
+def _key_match(left: DataFrame, right: DataFrame) -> list:
+    """Null-safe equality on the rating key (a null or NaN rating is a value)."""
+    return [left[c].eqNullSafe(right[c]) for c in RATING_KEY]
 
 
-def apply_volume_batch(state: VersionedTables, batch: DataFrame, epoch: int, lateness_seconds: int) -> None:
-    """Keep each rating's earliest arrival; emit the hours that became final.
+def _late(first_arrival, timestamp, lateness_seconds: int):
+    end_s = timestamp - F.pmod(timestamp, F.lit(3600)) + F.lit(3600)
+    return first_arrival > F.timestamp_seconds(end_s + F.lit(lateness_seconds))
+
+
+def _hour_start(timestamp):
+    return timestamp - F.pmod(timestamp, F.lit(3600))
+
+
+def _arrivals_as_of(state: VersionedTables, epoch: int, keys: DataFrame | None = None) -> DataFrame | None:
+    snapshots = [e for e in state.committed_epochs() if e <= epoch and state.has("arrival_snapshot", e)]
+    parts = []
+    after = None
+    if snapshots:
+        after = snapshots[-1]
+        parts.append(state.read("arrival_snapshot", after))
+    deltas = state.read_committed("arrival_delta", after=after)
+    if deltas is not None:
+        parts.append(deltas.where(F.col("epoch") <= epoch).select(*RATING_KEY, "first_arrival"))
+    if not parts:
+        return None
+    if keys is not None:
+        parts = [p.join(keys, _key_match(p, keys), "left_semi") for p in parts]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    return union.groupBy(*RATING_KEY).agg(F.min("first_arrival").alias("first_arrival"))
+
+
+def apply_volume_batch(
+    state: VersionedTables,
+    batch: DataFrame,
+    epoch: int,
+    lateness_seconds: int,
+    compact_every: int = DEFAULT_COMPACT_EVERY,
+) -> None:
+    """Record earlier-than-known arrivals, update the hour counts, and emit the
+    hours that became final.
 
     Progress is the latest arrival seen so far; an hour is final once progress
     passed the hour's end plus the allowed lateness. Each final hour is
@@ -215,49 +256,77 @@ def apply_volume_batch(state: VersionedTables, batch: DataFrame, epoch: int, lat
         return
     prev = state.latest_before(epoch)
     arrivals = batch.groupBy(*RATING_KEY).agg(F.min("arrivedAt").alias("first_arrival"))
-    if prev is None:
-        seen = arrivals
+    old = None if prev is None else _arrivals_as_of(state, prev, arrivals.select(*RATING_KEY))
+    if old is None:
+        changed = arrivals.withColumn("old_arrival", F.lit(None).cast("timestamp"))
     else:
-        # Only ratings present in this micro-batch can change; the rest of the
-        # state is carried over untouched. Null-safe keys: a null rating is a value here.
-        before = state.read("first_arrivals", prev)
-        on = [before[c].eqNullSafe(arrivals[c]) for c in RATING_KEY]
-        touched_before = before.join(arrivals.select(*RATING_KEY), on, "left_semi")
-        untouched = before.join(arrivals.select(*RATING_KEY), on, "left_anti")
-        merged = (
-            touched_before.unionByName(arrivals)
-            .groupBy(*RATING_KEY)
-            .agg(F.min("first_arrival").alias("first_arrival"))
+        known = old.withColumnRenamed("first_arrival", "old_arrival")
+        changed = arrivals.join(known, _key_match(arrivals, known), "left").select(
+            *[arrivals[c] for c in RATING_KEY], "first_arrival", "old_arrival"
         )
-        seen = untouched.unionByName(merged)
-    state.write("first_arrivals", epoch, seen)
-    seen = state.read("first_arrivals", epoch)
-    progress_s = F.unix_seconds(seen.select(F.max("first_arrival")).scalar())
-    final = hourly_counts(seen, lateness_seconds).where(F.col("event_hour_end_s") < progress_s)
-    final = final.drop("event_hour_end_s").withColumn("emitted_epoch", F.lit(epoch))
+    changed = changed.where(F.col("old_arrival").isNull() | (F.col("first_arrival") < F.col("old_arrival")))
+    state.write("arrival_delta", epoch, changed.select(*RATING_KEY, "first_arrival", "old_arrival"))
+    changed = state.read("arrival_delta", epoch)
+    ts = F.col("timestamp")
+    new_late = _late(F.col("first_arrival"), ts, lateness_seconds)
+    old_late = _late(F.col("old_arrival"), ts, lateness_seconds)
+    had_old = F.col("old_arrival").isNotNull()
+    contributions = changed.select(
+        _hour_start(ts).alias("h"),
+        (F.when(~new_late, 1).otherwise(0) - F.when(had_old & ~old_late, 1).otherwise(0)).alias("n_ratings"),
+        (F.when(new_late, 1).otherwise(0) - F.when(had_old & old_late, 1).otherwise(0)).alias("n_late"),
+        F.col("first_arrival").alias("arrival"),
+    )
+    hours = contributions.groupBy("h").agg(
+        F.sum("n_ratings").alias("n_ratings"), F.sum("n_late").alias("n_late"), F.max("arrival").alias("arrival")
+    )
+    if prev is not None:
+        hours = state.read("hours", prev).unionByName(hours).groupBy("h").agg(
+            F.sum("n_ratings").alias("n_ratings"), F.sum("n_late").alias("n_late"), F.max("arrival").alias("arrival")
+        )
+    state.write("hours", epoch, hours)
+    hours = state.read("hours", epoch)
+    progress_s = F.unix_seconds(hours.select(F.max("arrival")).scalar())
+    final = hours.where(F.col("h") + F.lit(3600 + lateness_seconds) < progress_s).select(
+        epoch_to_utc(F.col("h")).alias("event_hour"),
+        F.col("n_ratings").cast("bigint"),
+        F.col("n_late").cast("bigint"),
+        F.lit(epoch).alias("emitted_epoch"),
+    )
     if prev is not None:
         before = state.read("emitted", prev)
         final = before.unionByName(final.join(before.select("event_hour"), "event_hour", "left_anti"))
     state.write("emitted", epoch, final)
+    committed = state.committed_epochs()
+    snapshots = [e for e in committed if state.has("arrival_snapshot", e)]
+    since = [e for e in committed if not snapshots or e > snapshots[-1]]
+    if len(since) + 1 >= compact_every:
+        state.write("arrival_snapshot", epoch, _arrivals_as_of_including(state, epoch))
     state.commit(epoch)
 
 
+def _arrivals_as_of_including(state: VersionedTables, epoch: int) -> DataFrame:
+    """All arrivals after committed epochs plus the (not yet committed) ``epoch``."""
+    prev = state.latest_before(epoch)
+    parts = [state.read("arrival_delta", epoch).select(*RATING_KEY, "first_arrival")]
+    if prev is not None:
+        parts.append(_arrivals_as_of(state, prev))
+    union = parts[0]
+    for p in parts[1:]:
+        if p is not None:
+            union = union.unionByName(p)
+    return union.groupBy(*RATING_KEY).agg(F.min("first_arrival").alias("first_arrival"))
+
+
 def hourly_counts(first_arrivals: DataFrame, lateness_seconds: int) -> DataFrame:
     """On-time and late ratings per event hour from each rating's first arrival."""
     ts = F.col("timestamp")
-    hour_start_s = ts - F.pmod(ts, F.lit(3600))
-    end_s = hour_start_s + F.lit(3600)
-    late = F.col("first_arrival") > F.timestamp_seconds(end_s + F.lit(lateness_seconds))
+    late = _late(F.col("first_arrival"), ts, lateness_seconds)
     return (
-        first_arrivals.select(hour_start_s.alias("h"), late.alias("late"))
+        first_arrivals.select(_hour_start(ts).alias("h"), late.alias("late"))
         .groupBy("h")
         .agg(F.count_if(~F.col("late")).alias("n_ratings"), F.count_if(F.col("late")).alias("n_late"))
-        .select(
-            epoch_to_utc(F.col("h")).alias("event_hour"),
-            "n_ratings",
-            "n_late",
-            (F.col("h") + F.lit(3600 + lateness_seconds)).alias("event_hour_end_s"),
-        )
+        .select(epoch_to_utc(F.col("h")).alias("event_hour"), "n_ratings", "n_late")
     )
 
 
@@ -268,26 +337,31 @@ def run_hourly_volume(
     checkpoint: str,
     lateness_seconds: int = 24 * 3600,
     available_now: bool = True,
+    compact_every: int = DEFAULT_COMPACT_EVERY,
 ):
     state = VersionedTables(spark, state_root)
     writer = feed.writeStream.foreachBatch(
-        lambda df, epoch: apply_volume_batch(state, df, epoch, lateness_seconds)
+        lambda df, epoch: apply_volume_batch(state, df, epoch, lateness_seconds, compact_every)
     )
     return _run(writer, checkpoint, available_now)
 
 
 def hourly_volume(spark: SparkSession, state_root: str, lateness_seconds: int = 24 * 3600) -> DataFrame:
-    """Counts per event hour over the whole feed read so far."""
-    seen = VersionedTables(spark, state_root).latest("first_arrivals")
-    return hourly_counts(seen, lateness_seconds).drop("event_hour_end_s")
+    """Counts per event hour over the whole feed read so far (the maintained
+    hours table; the lateness is the one the stream ran with)."""
+    hours = VersionedTables(spark, state_root).latest("hours")
+    return hours.where((F.col("n_ratings") + F.col("n_late")) > 0).select(
+        epoch_to_utc(F.col("h")).alias("event_hour"),
+        F.col("n_ratings").cast("bigint"),
+        F.col("n_late").cast("bigint"),
+    )
 
 
 def late_ratings(spark: SparkSession, state_root: str, lateness_seconds: int = 24 * 3600) -> DataFrame:
     """The ratings set aside as late, with their first arrival."""
-    seen = VersionedTables(spark, state_root).latest("first_arrivals")
-    ts = F.col("timestamp")
-    end_s = ts - F.pmod(ts, F.lit(3600)) + F.lit(3600)
-    return seen.where(F.col("first_arrival") > F.timestamp_seconds(end_s + F.lit(lateness_seconds)))
+    state = VersionedTables(spark, state_root)
+    seen = _arrivals_as_of(state, state.committed_epochs()[-1])
+    return seen.where(_late(F.col("first_arrival"), F.col("timestamp"), lateness_seconds))
 
 
 def emitted_hours(spark: SparkSession, state_root: str) -> DataFrame:
