@@ -29,6 +29,15 @@ from reelstats.streaming.state import BASE_EPOCH, VersionedTables
 
 RATING_KEY = ["userId", "movieId", "rating", "timestamp"]
 
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (on local disk, checkpointed to the
+    checkpoint folder) instead of executor memory. Call before a query first
+    starts: a query keeps the provider it was started with."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
+
 
 def read_feed(spark: SparkSession, landing: str, max_files_per_trigger: int = 4) -> DataFrame:
     """The feed as a stream of files (oldest first), with its declared schema."""

@@ -74,3 +74,26 @@ def test_hot_movie_holds_a_third(spark, skewed_dir):
     valid = jobs.Inputs(spark, skewed_dir).valid
     top = valid.groupBy("movie_id").count().orderBy(F.desc("count")).first()
     assert top["count"] >= valid.count() // 3 - 1000
+
+
+def test_shuffle_join_beyond_the_broadcast_bound(spark, skewed_dir, monkeypatch):
+    from reelstats.functions import sizing
+    from reelstats.operators import joins as join_ops
+
+    monkeypatch.setattr(join_ops, "DEFAULT_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(sizing, "DEFAULT_BROADCAST_ROWS", 0)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    adaptive = spark.conf.get("spark.sql.adaptive.autoBroadcastJoinThreshold", None)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = jobs.join_inner(spark, skewed_dir)
+        assert_same_rows(df, skewed_dir, joins.JOIN_INNER_SQL)
+        plan = spark.sparkContext._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+        assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+        if adaptive is None:
+            spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+        else:
+            spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", adaptive)
