@@ -87,7 +87,7 @@ def initialize_current(state: VersionedTables, raw_ratings: DataFrame) -> None:
 def _current_as_of(state: VersionedTables, epoch: int, pairs: DataFrame | None = None) -> DataFrame:
     """The current versions after committed epoch ``epoch`` (all pairs, or only
     ``pairs``): newest snapshot at or before it, merged with later deltas."""
-    snapshots = [e for e in state.committed_epochs() if e <= epoch and state.has("snapshot", e)]
+    snapshots = [e for e in state.epochs_of("snapshot") if e <= epoch]
     base_epoch = snapshots[-1]
     parts = [state.read("snapshot", base_epoch)]
     deltas = state.read_committed("delta", after=base_epoch)
@@ -128,7 +128,7 @@ def apply_current_batch(
     )
     state.write("movie_sums", epoch, merged)
     committed = state.committed_epochs()
-    last_snapshot = max(e for e in committed if state.has("snapshot", e))
+    last_snapshot = state.epochs_of("snapshot")[-1]
     if len([e for e in committed if e > last_snapshot]) + 1 >= compact_every:
         parts = [state.read("snapshot", last_snapshot), state.read("delta", epoch)]
         since = state.read_committed("delta", after=last_snapshot)
@@ -228,7 +228,7 @@ def _hour_start(timestamp):
 
 
 def _arrivals_as_of(state: VersionedTables, epoch: int, keys: DataFrame | None = None) -> DataFrame | None:
-    snapshots = [e for e in state.committed_epochs() if e <= epoch and state.has("arrival_snapshot", e)]
+    snapshots = [e for e in state.epochs_of("arrival_snapshot") if e <= epoch]
     parts = []
     after = None
     if snapshots:
@@ -307,7 +307,7 @@ def apply_volume_batch(
         final = before.unionByName(final.join(before.select("event_hour"), "event_hour", "left_anti"))
     state.write("emitted", epoch, final)
     committed = state.committed_epochs()
-    snapshots = [e for e in committed if state.has("arrival_snapshot", e)]
+    snapshots = state.epochs_of("arrival_snapshot")
     since = [e for e in committed if not snapshots or e > snapshots[-1]]
     if len(since) + 1 >= compact_every:
         state.write("arrival_snapshot", epoch, _arrivals_as_of_including(state, epoch))

@@ -47,6 +47,15 @@ class VersionedTables:
     def commit(self, epoch: int) -> None:
         fs.touch(self.spark, self._marker(epoch), str(epoch))
 
+    def epochs_of(self, name: str) -> list[int]:
+        """Committed epochs that wrote ``name`` (one listing of its folder; a
+        committed epoch's tables were all complete before its marker)."""
+        written = set()
+        for folder in fs.list_names(self.spark, f"{self.root}/{name}"):
+            if folder.startswith("epoch="):
+                written.add(int(folder[len("epoch="):]))
+        return sorted(written & set(self.committed_epochs()))
+
     def has(self, name: str, epoch: int) -> bool:
         return fs.exists(self.spark, f"{self.path(name, epoch)}/_SUCCESS")
 
@@ -59,7 +68,7 @@ class VersionedTables:
         """
         from pyspark.sql import functions as F
 
-        epochs = [e for e in self.committed_epochs() if (after is None or e > after) and self.has(name, e)]
+        epochs = [e for e in self.epochs_of(name) if after is None or e > after]
         if not epochs:
             return None
         table = self.spark.read.option("basePath", f"{self.root}/{name}").parquet(f"{self.root}/{name}")
