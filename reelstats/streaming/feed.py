@@ -66,6 +66,13 @@ def _run(stream_writer, checkpoint: str, available_now: bool) -> None:
 # merges the newest snapshot with the deltas after it (the version order makes
 # that merge exact in any order).
 DEFAULT_COMPACT_EVERY = 16
+# Snapshot and deltas are partitioned by a hash bucket of the user, so a
+# micro-batch reads only the buckets its touched pairs fall in.
+DEFAULT_BUCKETS = 64
+
+
+def _with_bucket(df: DataFrame, buckets: int) -> DataFrame:
+    return df.withColumn("bucket", F.pmod(F.xxhash64("user_id"), F.lit(buckets)).cast("int"))
 
 
 def _movie_sums(versions: DataFrame) -> DataFrame:
@@ -74,12 +81,12 @@ def _movie_sums(versions: DataFrame) -> DataFrame:
     )
 
 
-def initialize_current(state: VersionedTables, raw_ratings: DataFrame) -> None:
+def initialize_current(state: VersionedTables, raw_ratings: DataFrame, buckets: int = DEFAULT_BUCKETS) -> None:
     """Epoch ``-1``: the base ratings, one row per pair, and their movie sums."""
     if state.is_committed(BASE_EPOCH):
         return
     current = updates.merge_versions(updates.base_versions(raw_ratings))
-    state.write("snapshot", BASE_EPOCH, current)
+    state.write("snapshot", BASE_EPOCH, _with_bucket(current, buckets), partition_by="bucket")
     state.write("movie_sums", BASE_EPOCH, _movie_sums(state.read("snapshot", BASE_EPOCH)))
     state.commit(BASE_EPOCH)
 
@@ -94,14 +101,21 @@ def _current_as_of(state: VersionedTables, epoch: int, pairs: DataFrame | None =
     if deltas is not None:
         parts.append(deltas.where(F.col("epoch") <= epoch).drop("epoch"))
     if pairs is not None:
-        parts = [p.join(pairs, ["user_id", "movie_id"], "left_semi") for p in parts]
+        if "bucket" in pairs.columns:
+            touched = sorted(r[0] for r in pairs.select("bucket").distinct().collect())
+            parts = [p.where(F.col("bucket").isin(touched)) for p in parts]
+        parts = [p.join(pairs.select("user_id", "movie_id"), ["user_id", "movie_id"], "left_semi") for p in parts]
     if len(parts) == 1 and pairs is None:
         return parts[0]
     return updates.merge_versions(*parts)
 
 
 def apply_current_batch(
-    state: VersionedTables, batch: DataFrame, epoch: int, compact_every: int = DEFAULT_COMPACT_EVERY
+    state: VersionedTables,
+    batch: DataFrame,
+    epoch: int,
+    compact_every: int = DEFAULT_COMPACT_EVERY,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> None:
     """Merge one micro-batch: write the touched pairs' new versions and the
     movie sums with the changed ratings' old values replaced."""
@@ -109,10 +123,10 @@ def apply_current_batch(
         return
     prev = state.latest_before(epoch)
     arrived = updates.update_versions(batch)
-    touched = arrived.select("user_id", "movie_id").distinct()
+    touched = _with_bucket(arrived.select("user_id", "movie_id").distinct(), buckets)
     old = _current_as_of(state, prev, touched)
     new = updates.merge_versions(old, arrived)
-    state.write("delta", epoch, new.select(*updates.VERSION_COLUMNS))
+    state.write("delta", epoch, _with_bucket(new.select(*updates.VERSION_COLUMNS), buckets), partition_by="bucket")
     delta = (
         _movie_sums(new)
         .unionByName(_movie_sums(old).select("movie_id", (-F.col("n")).alias("n"), (-F.col("s")).alias("s")))
@@ -134,7 +148,8 @@ def apply_current_batch(
         since = state.read_committed("delta", after=last_snapshot)
         if since is not None:
             parts.append(since.drop("epoch"))
-        state.write("snapshot", epoch, updates.merge_versions(*parts))
+        merged_snapshot = _with_bucket(updates.merge_versions(*parts), buckets)
+        state.write("snapshot", epoch, merged_snapshot, partition_by="bucket")
     state.commit(epoch)
 
 
@@ -146,11 +161,12 @@ def run_current_ratings(
     checkpoint: str,
     available_now: bool = True,
     compact_every: int = DEFAULT_COMPACT_EVERY,
+    buckets: int = DEFAULT_BUCKETS,
 ):
     state = VersionedTables(spark, state_root)
-    initialize_current(state, raw_ratings)
+    initialize_current(state, raw_ratings, buckets)
     writer = feed.writeStream.foreachBatch(
-        lambda df, epoch: apply_current_batch(state, df, epoch, compact_every)
+        lambda df, epoch: apply_current_batch(state, df, epoch, compact_every, buckets)
     )
     return _run(writer, checkpoint, available_now)
 

@@ -41,8 +41,11 @@ class VersionedTables:
     def read(self, name: str, epoch: int) -> DataFrame:
         return self.spark.read.parquet(self.path(name, epoch))
 
-    def write(self, name: str, epoch: int, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(self.path(name, epoch))
+    def write(self, name: str, epoch: int, df: DataFrame, partition_by: str | None = None) -> None:
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.parquet(self.path(name, epoch))
 
     def commit(self, epoch: int) -> None:
         fs.touch(self.spark, self._marker(epoch), str(epoch))
