@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstats.llm.shingles import shingle_set
-from reelstats.session import checkpoint_root, scratch_path
+from reelstats.llm.tables import small_side, written
 
 BANDS, ROWS = 30, 5
 REGISTERS = BANDS * ROWS
@@ -28,8 +28,6 @@ MULTIPLIERS = np.random.default_rng(20240229).integers(0, 1 << 63, REGISTERS, dt
 NEIGHBOURS = 6
 # The estimate's standard error is below 0.04; pairs this far under the limit are dropped.
 ESTIMATE_SLACK = 0.14
-# Ids of texts to be confirmed are broadcast up to this many, and joined by shuffle beyond.
-BROADCAST_IDS = 2_000_000
 
 
 def registers(shingles: np.ndarray) -> bytes:
@@ -96,9 +94,7 @@ def _likely(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, text: str, size: int, percent: int) -> DataFrame:
     """The pairs whose full shingle sets reach the similarity."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("text_id")).distinct()
-    if wanted.count() <= BROADCAST_IDS:
-        wanted = F.broadcast(wanted)
+    wanted = small_side(written(pairs.select(F.explode(F.array("a", "b")).alias("text_id")).distinct(), "near-duplicate-ids"))
     source = docs.where(F.col(text).isNotNull()).select(F.unhex(F.md5(text)).alias("text_id"), F.col(text).cast("binary").alias("text"))
 
     def shingled(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,12 +123,14 @@ def connected_labels(links: DataFrame) -> DataFrame:
     number of rounds grows with the logarithm of the longest chain.
     """
     both = links.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("e")).select("e.*")
-    labels = both.groupBy(F.col("a").alias("text_id")).agg(F.least(F.min("b"), F.first("a")).alias("label")).checkpoint()
+    labels = both.groupBy(F.col("a").alias("text_id")).agg(F.least(F.min("b"), F.first("a")).alias("label"))
+    labels = written(labels, "labels")
     while True:
         spread = both.join(labels.select(F.col("text_id").alias("b"), "label"), "b").groupBy(F.col("a").alias("text_id")).agg(F.min("label").alias("near"))
         next_ = labels.join(spread, "text_id").select("text_id", F.col("label").alias("old"), F.least("label", "near").alias("label"))
         jump = labels.select(F.col("text_id").alias("label"), F.col("label").alias("further"))
-        moved = next_.join(jump, "label", "left").select("text_id", "old", F.least("label", F.coalesce("further", "label")).alias("label")).checkpoint()
+        moved = next_.join(jump, "label", "left").select("text_id", "old", F.least("label", F.coalesce("further", "label")).alias("label"))
+        moved = written(moved, "labels")
         labels = moved.select("text_id", "label")
         if moved.where(F.col("label") != F.col("old")).isEmpty():
             return labels
@@ -151,20 +149,16 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     Every round pairs each text with a few others in each of its bands' groups
     and skips texts already connected; the rounds end when one finds no new link.
     """
-    spark = docs.sparkSession
-    checkpoint_root(spark)
-    path = scratch_path(spark, "near-duplicates")
-    _signatures(docs, key, text, size).write.parquet(f"{path}/signatures")
-    signatures = spark.read.parquet(f"{path}/signatures")
-    signatures.where("n_shingles > 0").groupBy("text_id").agg(F.first("n_shingles").alias("n_shingles"), F.first("registers").alias("registers")).write.parquet(f"{path}/texts")
-    texts = spark.read.parquet(f"{path}/texts")
+    signatures = written(_signatures(docs, key, text, size), "signatures")
+    distinct = signatures.where("n_shingles > 0").groupBy("text_id")
+    texts = written(distinct.agg(F.first("n_shingles").alias("n_shingles"), F.first("registers").alias("registers")), "distinct-texts")
     band = lambda k: F.xxhash64(F.lit(k), F.substring("registers", 2 * ROWS * k + 1, 2 * ROWS))
     banded = texts.select("text_id", F.explode(F.array(*[band(k) for k in range(BANDS)])).alias("band"))
 
     links, labels, turn = None, None, 0
     while True:
-        likely = _likely(_candidates(banded, labels, turn), texts, percent / 100).checkpoint()
-        found = _confirmed(likely, docs, text, size, percent).checkpoint()
+        likely = written(_likely(_candidates(banded, labels, turn), texts, percent / 100), "likely-pairs")
+        found = written(_confirmed(likely, docs, text, size, percent), "links")
         if found.isEmpty():
             break
         links = found if links is None else links.union(found)
