@@ -12,6 +12,7 @@ occurrence are removed.
 from __future__ import annotations
 
 import hashlib
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from itertools import groupby
 
@@ -19,14 +20,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from reelstats.llm.arrow_rows import batches_of, rows_of
 from reelstats.llm.shingles import mix
-from reelstats.session import scratch_path
+from reelstats.llm.tables import small_side, written
 
 GRAM = 32
-# Up to this many rows, the smaller side of a join is broadcast.
-BROADCAST_ROWS = 2_000_000
 # Anchors with more distinct snippets are compared window by window instead.
 SUFFIX_ARRAY_SNIPPETS = 500
 _BASE = 0x9E3779B97F4A7C15
@@ -66,7 +67,13 @@ def maximal_repeats(texts: list[bytes], min_bytes: int) -> Iterator[tuple[int, l
     preceded by different bytes (or a text's start); otherwise a longer repeat
     starting one byte earlier has them all.
     """
-    suffixes = sorted((text[i:], n, i) for n, text in enumerate(texts) for i in range(len(text) - min_bytes + 1))
+    counts = Counter(text[i : i + min_bytes] for text in texts for i in range(len(text) - min_bytes + 1))
+    suffixes = sorted(
+        (text[i:], n, i)
+        for n, text in enumerate(texts)
+        for i in range(len(text) - min_bytes + 1)
+        if counts[text[i : i + min_bytes]] > 1
+    )
     open_: list[tuple[int, int]] = []  # (common length, first suffix)
     for at in range(1, len(suffixes) + 1):
         common = 0
@@ -91,11 +98,6 @@ def _common_prefix(a: bytes, b: bytes) -> int:
     return n - (differing.bit_length() + 7) // 8
 
 
-def _sized(df: DataFrame) -> DataFrame:
-    """``df``, marked for broadcast if its counted rows are few."""
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
-
-
 def _text_anchors(texts: DataFrame, min_bytes: int) -> DataFrame:
     """(text_id, anchor, again) for each distinct anchor of a text; ``again`` if it occurs twice in it."""
     schema = pa.schema([("text_id", pa.binary()), ("anchor", pa.list_(pa.int64())), ("again", pa.list_(pa.bool_()))])
@@ -109,35 +111,49 @@ def _text_anchors(texts: DataFrame, min_bytes: int) -> DataFrame:
     return lists.select("text_id", F.explode(F.arrays_zip("anchor", "again")).alias("found")).select("text_id", "found.*")
 
 
-def _snippets(texts: DataFrame, repeated: DataFrame, min_bytes: int) -> DataFrame:
-    """The text around each repeated anchor: (text_id, anchor, start, snippet); ``snippet`` is null where it repeats one of the same text."""
-    schema = pa.schema([("text_id", pa.binary()), ("anchor", pa.int64()), ("start", pa.int64()), ("end", pa.int64()), ("snippet", pa.binary())])
+def _snippets(texts: DataFrame, min_bytes: int) -> DataFrame:
+    """The text around each wanted anchor, with its digest.
+
+    Where it repeats a snippet of the same text, only the range is given.
+    ``texts`` has known and key (the text's rank), text_id, text and wanted.
+    """
+    key = texts.schema["key"].dataType
+    kinds = {"known": "boolean", "key": key.simpleString(), "text_id": "binary", "anchor": "long", "start": "long", "end": "long"}
+    kinds |= {"digest": "binary", "snippet": "binary"}
+    schema = to_arrow_schema(StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in kinds.items())))
 
     def around(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for text_id, text, wanted in rows:
+        for *rank, text_id, text, wanted in rows:
             places, hashes = anchors(text, min_bytes)
-            wanted_here = np.isin(hashes.view(np.int64), np.array(wanted, dtype=np.int64))
-            seen = set()
-            covered = None
-            for place, anchor in zip(places[wanted_here].tolist(), hashes.view(np.int64)[wanted_here].tolist(), strict=True):
+            chosen = np.isin(hashes.view(np.int64), np.array(wanted, dtype=np.int64))
+            seen, covered = set(), []
+            for place, anchor in zip(places[chosen].tolist(), hashes.view(np.int64)[chosen].tolist(), strict=True):
                 start, end = max(0, place + GRAM - min_bytes), min(len(text), place + min_bytes)
                 snippet = text[start:end]
-                if (anchor, snippet) not in seen:
-                    seen.add((anchor, snippet))
-                    yield text_id, anchor, start, end, snippet
-                elif covered and start <= covered[1]:
-                    covered = covered[0], end
+                digest = hashlib.blake2b(snippet, digest_size=16).digest()
+                if (anchor, digest) not in seen:
+                    seen.add((anchor, digest))
+                    yield *rank, text_id, anchor, start, end, digest, snippet
+                elif covered and start <= covered[-1][1]:
+                    covered[-1] = covered[-1][0], end
                 else:
-                    if covered:
-                        yield text_id, None, *covered, None
-                    covered = start, end
-            if covered:
-                yield text_id, None, *covered, None
-
-    wanted = _sized(repeated.groupBy("text_id").agg(F.collect_list("anchor").alias("wanted")).checkpoint())
-    return texts.join(wanted, "text_id").select("text_id", "text", "wanted").mapInArrow(
-        lambda b: batches_of(around(rows_of(b)), schema), "text_id binary, anchor long, start long, end long, snippet binary"
-    )
+                    covered.append((start, end))
+            for start, end in covered:
+                yield *rank, text_id, None, start, end, None, None
+
+    ddl = ", ".join(f"{name} {kind}" for name, kind in kinds.items())
+    return texts.mapInArrow(lambda b: batches_of(around(rows_of(b)), schema), ddl)
+
+
+def merged(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The ranges in order, with overlapping and touching ones joined."""
+    joined: list[tuple[int, int]] = []
+    for start, end in sorted(ranges):
+        if joined and start <= joined[-1][1]:
+            joined[-1] = joined[-1][0], max(end, joined[-1][1])
+        else:
+            joined.append((start, end))
+    return joined
 
 
 def _by_suffix_array(classes: DataFrame, min_bytes: int) -> DataFrame:
@@ -151,11 +167,16 @@ def _by_suffix_array(classes: DataFrame, min_bytes: int) -> DataFrame:
             for _, snippet, known, key, text_id, start in group:
                 snippets.append(snippet)
                 firsts.append((known, key if known else 0, text_id, start))
+            later_places = defaultdict(list)
             for length, places in maximal_repeats(snippets, min_bytes):
                 # Snippets of one text may overlap, so a place can turn up twice.
-                ordered = sorted({(*firsts[n][:3], firsts[n][3] + i) for n, i in places})
-                for *_, text_id, start in ordered[1:]:
-                    yield text_id, start, start + length
+                ordered = {(*firsts[n][:3], firsts[n][3] + i) for n, i in places}
+                ordered.discard(min(ordered))
+                for *_, text_id, start in ordered:
+                    later_places[text_id].append((start, start + length))
+            for text_id, ranges in later_places.items():
+                for start, end in merged(ranges):
+                    yield text_id, start, end
 
     dealt = classes.select(*columns).repartition("anchor").sortWithinPartitions("anchor")
     return dealt.mapInArrow(lambda b: batches_of(later(rows_of(b)), schema), "text_id binary, start long, end long")
@@ -178,25 +199,29 @@ def _by_windows(classes: DataFrame, min_bytes: int) -> DataFrame:
 def repeated_ranges(texts: DataFrame, ranks: DataFrame, min_bytes: int) -> DataFrame:
     """Byte ranges (text_id, start, end) covered by strings that start earlier; they may overlap.
 
-    ``texts`` has text_id and text (binary), one id for each distinct text;
-    ``ranks`` gives each id its place in the order of the corpus.
+    ``texts`` has key, text_id and text (binary), one id for each distinct text;
+    ``ranks`` has the id's place in the order of the corpus as (known, key).
     """
-    spark = texts.sparkSession
-    found = _text_anchors(texts, min_bytes)
+    found = _text_anchors(texts.select("text_id", "text"), min_bytes)
     mark = F.xxhash64("text_id")
-    repeated = found.groupBy("anchor").agg(F.min(mark).alias("a"), F.max(mark).alias("b"), F.max("again").alias("again")).where("a != b or again").select("anchor")
-    repeated = repeated.checkpoint()
-    path = scratch_path(spark, "repeat-snippets")
-    in_texts = found.select("text_id", "anchor").join(_sized(repeated), "anchor").distinct()
-    _snippets(texts, in_texts, min_bytes).distinct().write.parquet(path)
-    snippets = spark.read.parquet(path)
-    within = snippets.where("snippet is null").select("text_id", "start", "end")
-
-    placed = snippets.where("snippet is not null").join(ranks, "text_id").withColumn("place", F.struct("rank", "text_id", "start"))
-    classes = placed.groupBy("anchor", "snippet").agg(F.min("place").alias("first")).checkpoint()
-    copies = placed.join(classes, ["anchor", "snippet"]).where("place != first").select("text_id", "start", "end")
+    several = found.groupBy("anchor").agg(F.min(mark).alias("a"), F.max(mark).alias("b"), F.max("again").alias("again"))
+    repeated = written(several.where("a != b or again").select("anchor"), "repeated-anchors")
+    by_text = found.select("text_id", "anchor").join(small_side(repeated), "anchor").groupBy("text_id")
+    wanted = written(by_text.agg(F.collect_set("anchor").alias("wanted")).join(ranks, "text_id"), "anchors-by-text")
+    searched = texts.withColumnRenamed("key", "own_key").join(small_side(wanted, F.size("wanted")), "text_id")
+    first_only = searched.where(F.col("own_key").eqNullSafe(F.col("key"))).select("known", "key", "text_id", "text", "wanted")
+    snippets = written(_snippets(first_only, min_bytes), "repeat-snippets")
+
+    within = snippets.where("anchor is null").select("text_id", "start", "end")
+    placed = snippets.where("anchor is not null").select(
+        "anchor", "digest", "end", F.struct(F.struct("known", "key").alias("rank"), "text_id", "start").alias("place")
+    )
+    classes = written(placed.groupBy("anchor", "digest").agg(F.min("place").alias("first")), "distinct-snippets")
+    copies = placed.join(classes, ["anchor", "digest"]).where("place != first").select("place.text_id", "place.start", "end")
     sizes = classes.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    sized = classes.join(sizes, "anchor")
+    compared = classes.join(sizes, "anchor").select("anchor", "n", "first", F.col("first.text_id").alias("text_id"), F.col("first.start").alias("start"))
+    texts_of = snippets.where("anchor is not null").select("anchor", "text_id", "start", "snippet").distinct()
+    sized = written(texts_of.join(small_side(written(compared, "compared-snippets"), F.lit(4)), ["anchor", "text_id", "start"]), "compared-texts")
     few = _by_suffix_array(sized.where(F.col("n") <= SUFFIX_ARRAY_SNIPPETS), min_bytes)
     many = _by_windows(sized.where(F.col("n") > SUFFIX_ARRAY_SNIPPETS), min_bytes)
     return within.union(copies).union(few).union(many)
@@ -204,15 +229,10 @@ def repeated_ranges(texts: DataFrame, ranks: DataFrame, min_bytes: int) -> DataF
 
 def _cut(text: bytes, ranges: list[tuple[int, int]]) -> tuple[bytes, int, int]:
     """The text without the ranges, the bytes removed and the number of gaps."""
-    kept, end, gaps = [], 0, 0
-    for start, stop in sorted(ranges):
-        if start > end or not gaps:
-            kept.append(text[end:start])
-            gaps += 1
-        end = max(end, stop)
-    kept.append(text[end:])
-    left = b"".join(kept)
-    return left, len(text) - len(left), gaps
+    gaps = merged(ranges)
+    ends = [0, *(end for _, end in gaps)]
+    left = b"".join(text[end:start] for end, start in zip(ends, [*(start for start, _ in gaps), len(text)], strict=True))
+    return left, len(text) - len(left), len(gaps)
 
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", min_bytes: int = 100) -> DataFrame:
@@ -227,12 +247,14 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", min
     content = F.coalesce(F.col(text), F.lit(""))
     source = docs.select(F.col(key).alias("key"), F.unhex(F.md5(content)).alias("text_id"), content.cast("binary").alias("text"))
     # Copies of a text are removed whole, so only its first document is searched.
-    ranks = source.groupBy("text_id").agg(F.min(F.struct(F.col("key").isNotNull().alias("known"), "key")).alias("rank"), F.count(F.lit(1)).alias("n")).checkpoint()
-    ranges = repeated_ranges(source.select("text_id", "text"), ranks.select("text_id", "rank"), min_bytes)
+    order = F.min(F.struct(F.col("key").isNotNull().alias("known"), "key")).alias("rank")
+    ranks = written(source.groupBy("text_id").agg(order, F.count(F.lit(1)).alias("n")).select("text_id", "rank.*", "n"), "text-ranks")
+    ranges = repeated_ranges(source, ranks.select("text_id", "known", "key"), min_bytes)
     cuts = ranges.distinct().groupBy("text_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
-    marks = ranks.where("n > 1").select("text_id", F.col("rank.key").alias("first_key"), "n").join(cuts, "text_id", "full").checkpoint()
+    copied = ranks.where("n > 1").select("text_id", F.col("key").alias("first_key"), "n")
+    marks = written(copied.join(cuts, "text_id", "full"), "cuts")
 
-    numbered = source.join(_sized(marks), "text_id", "left")
+    numbered = source.join(small_side(marks, 4 + F.greatest(F.lit(0), F.size("ranges")) * 2), "text_id", "left")
     names = ["key", "n_bytes", "n_removed", "n_spans", "kept"]
     kind = source.schema["key"].dataType.simpleString()
 
