@@ -57,7 +57,10 @@ def fit_domain_model(labelled: DataFrame, domains: list[str], text: str = "text"
     log_shares = np.full((len(domains), PAIRS), -np.log(PAIRS), dtype=np.float32)
     usable = labelled.where(F.col(text).isNotNull()).select(domain, text)
     for k, name in enumerate(domains):
-        rows = usable.where(F.col(domain) == name).orderBy(F.xxhash64(text)).limit(sample)
+        of_domain = usable.where(F.col(domain) == name).select(text, F.xxhash64(text).alias("_order"))
+        # The hashes are chosen before their texts, so only sampled texts leave the tasks.
+        last = of_domain.select("_order").distinct().orderBy("_order").limit(sample).agg(F.max("_order")).head()[0]
+        rows = of_domain.where(F.col("_order") <= last).dropDuplicates(["_order"]) if last is not None else of_domain.limit(0)
         texts = [r[0].encode() for r in rows.select(F.substring(text, 1, 10_000)).collect()]
         if texts:
             data = np.frombuffer(b" ".join([b"", *texts, b""]), dtype=np.uint8)
