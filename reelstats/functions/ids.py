@@ -14,4 +14,4 @@ def parse_id_text(text: Column) -> Column:
     and null are invalid.
     """
     trimmed = F.trim(text)
-    return F.when(trimmed.rlike(r"^[0-9]+$"), trimmed.try_cast("bigint"))
+    return F.when(trimmed.rlike(r"^[0-9]+\z"), trimmed.try_cast("bigint"))

@@ -17,8 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INTEGER_TEXT = r"^ *[+-]?[0-9]+ *$"
-_STRICT_YEAR = r"^[12][0-9]{3}$"
+_INTEGER_TEXT = r"^ *[+-]?[0-9]+ *\z"
+_STRICT_YEAR = r"^[12][0-9]{3}\z"
 _PREFIX = r"^[12]"
 
 

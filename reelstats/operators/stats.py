@@ -192,7 +192,7 @@ def movie_mean_density(valid: DataFrame, points: int = 200) -> DataFrame:
     var = (F.col("s2") - F.col("n") * mean * mean) / (F.col("n") - 1)
     stats = summary.select(
         "n", "lo", "hi", "vw", (F.sqrt(F.greatest(var, F.lit(0.0))) * F.pow(F.col("n"), -0.2)).alias("h")
-    ).where((F.col("n") >= 2) & (F.col("h") > 0))
+    ).where((F.col("n") >= 2) & (F.col("lo") < F.col("hi")))  # equal values can leave a tiny rounding error in h
     grid = stats.select(
         "*", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point")
     ).withColumn(

@@ -73,7 +73,7 @@ def apply_feed(
         chunk = raw_updates.where(F.col("batchId").isin(ids))
         current = spark.read.parquet(f"{root}/v={applied}")
         merged = updates.merge_versions(current, updates.update_versions(chunk))
-        merged.write.mode("overwrite").parquet(f"{root}/v={ids[-1]}")
+        # Rejects first: once the version exists, its batches count as applied.
         (
             updates.update_rejects(chunk)
             .write.mode("overwrite")
@@ -81,6 +81,7 @@ def apply_feed(
             .partitionBy("batchId")
             .parquet(f"{root}/rejects")
         )
+        merged.write.mode("overwrite").parquet(f"{root}/v={ids[-1]}")
         applied = ids[-1]
         commits += 1
         if stop_after_commits is not None and commits >= stop_after_commits:
