@@ -12,7 +12,7 @@ occurrence are removed.
 from __future__ import annotations
 
 import hashlib
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from itertools import groupby
 
@@ -67,13 +67,15 @@ def maximal_repeats(texts: list[bytes], min_bytes: int) -> Iterator[tuple[int, l
     preceded by different bytes (or a text's start); otherwise a longer repeat
     starting one byte earlier has them all.
     """
-    counts = Counter(text[i : i + min_bytes] for text in texts for i in range(len(text) - min_bytes + 1))
-    suffixes = sorted(
-        (text[i:], n, i)
-        for n, text in enumerate(texts)
-        for i in range(len(text) - min_bytes + 1)
-        if counts[text[i : i + min_bytes]] > 1
-    )
+    windows = [[text[i : i + min_bytes] for i in range(len(text) - min_bytes + 1)] for text in texts]
+    before: dict[bytes, int] = {}
+    varied = set()
+    for n, text in enumerate(texts):
+        for window, left in zip(windows[n], (-1 - n, *text), strict=False):
+            if before.setdefault(window, left) != left:
+                varied.add(window)
+    # Suffixes whose first bytes always follow the same byte start no maximal repeat.
+    suffixes = sorted((texts[n][i:], n, i) for n, found in enumerate(windows) for i, window in enumerate(found) if window in varied)
     open_: list[tuple[int, int]] = []  # (common length, first suffix)
     for at in range(1, len(suffixes) + 1):
         common = 0
