@@ -24,8 +24,10 @@ BANDS, ROWS = 30, 5
 REGISTERS = BANDS * ROWS
 MANTISSA_BITS = 10
 MULTIPLIERS = np.random.default_rng(20240229).integers(0, 1 << 63, REGISTERS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-# Members of a band's group that each member is paired with in a round.
-NEIGHBOURS = 6
+# Groups up to this size are compared in full, larger ones with two of their members and in finer groups.
+SMALL_GROUP = 32
+# Rounds without a new link, each with other finer groups, after which large groups are settled.
+QUIET_ROUNDS = 2
 # The estimate's standard error is below 0.04; pairs this far under the limit are dropped.
 ESTIMATE_SLACK = 0.14
 
@@ -62,17 +64,36 @@ def _signatures(docs: DataFrame, key: str, text: str, size: int) -> DataFrame:
     return source.mapInArrow(signed, f"key {kind}, text_id binary, n_shingles long, registers binary")
 
 
-def _candidates(banded: DataFrame, labels: DataFrame | None, turn: int) -> DataFrame:
-    """Pairs of texts that stand close in a band's group, in an order that changes every round."""
-    rows = banded if labels is None else banded.join(labels, "text_id", "left").withColumn("label", F.coalesce("label", "text_id"))
-    order = Window.partitionBy("band").orderBy(F.xxhash64(F.lit(turn), "text_id"), "text_id")
-    me = F.struct("text_id", *(["label"] if labels is not None else []))
-    following = F.array(*[F.lead(me, k).over(order) for k in range(1, NEIGHBOURS + 1)])
-    near = rows.select(me.alias("a"), following.alias("following")).where(F.col("following")[0].isNotNull())
-    near = near.select("a", F.explode("following").alias("b")).where(F.col("b").isNotNull())
-    if labels is not None:
-        near = near.where(F.col("a.label") != F.col("b.label"))
-    return near.select(F.least("a.text_id", "b.text_id").alias("a"), F.greatest("a.text_id", "b.text_id").alias("b")).distinct()
+def _groups(texts: DataFrame, labels: DataFrame | None, turn: int) -> DataFrame:
+    """The texts of every group with equal bands and several labels, with the group's size and extreme members.
+
+    From the second round on there are also finer groups, equal in two or
+    three bands whose distances change with the round.
+    """
+    band = lambda k: F.substring("registers", 2 * ROWS * (k % BANDS) + 1, 2 * ROWS)
+    keys = [F.xxhash64(F.lit(k), band(k)) for k in range(BANDS)]
+    if turn:
+        finer = [(apart, more) for apart in (2 * turn - 1, 2 * turn) for more in ([], [3 * apart + 1])]
+        keys += [F.xxhash64(F.lit(k), band(k), *[band(k + n) for n in (apart, *more)]) for k in range(BANDS) for apart, more in finer]
+    if labels is None:
+        labelled = texts.withColumn("label", F.col("text_id"))
+    else:
+        labelled = texts.join(labels, "text_id", "left").withColumn("label", F.coalesce("label", "text_id"))
+    members = labelled.select(F.struct("label", "text_id").alias("member"), F.explode(F.array(*keys)).alias("band"))
+    shared = members.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    members = members.join(shared, "band")
+    ends = members.groupBy("band").agg(F.min("member").alias("low"), F.max("member").alias("high")).where("low.label != high.label")
+    return written(members.join(ends, "band"), "similar-groups")
+
+
+def _candidates(groups: DataFrame, full: int) -> DataFrame:
+    """Pairs with different labels: all of a group with up to ``full`` members, else each member with the two extremes."""
+    following = Window.partitionBy("band").orderBy("member").rowsBetween(1, SMALL_GROUP - 1)
+    small = groups.where(F.col("n") <= full).select("member", F.collect_list("member").over(following).alias("others"))
+    large = groups.where(F.col("n") > full).select("member", F.array("low", "high").alias("others"))
+    pairs = small.union(large).select("member", F.explode("others").alias("other")).where("member.label != other.label")
+    ids = "member.text_id", "other.text_id"
+    return pairs.select(F.least(*ids).alias("a"), F.greatest(*ids).alias("b")).distinct()
 
 
 def _likely(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
@@ -136,6 +157,16 @@ def connected_labels(links: DataFrame) -> DataFrame:
             return labels
 
 
+def _unsettled(groups: DataFrame, labels: DataFrame | None, full: int) -> DataFrame:
+    """The texts of groups with more than ``full`` members that are not connected yet."""
+    large = groups.where(F.col("n") > full).select("band", "member.text_id")
+    if labels is not None:
+        large = large.join(labels, "text_id", "left").withColumn("label", F.coalesce("label", "text_id"))
+        several = large.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
+        large = large.join(several.select("band"), "band")
+    return written(large.select("text_id").distinct(), "unsettled")
+
+
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
     """One row per document: ``key``, n_shingles, component_id and kept.
 
@@ -146,23 +177,31 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     the document with it. Null texts and texts without words are linked with
     nothing. With repeated keys, all rows of the smallest key are kept.
 
-    Every round pairs each text with a few others in each of its bands' groups
-    and skips texts already connected; the rounds end when one finds no new link.
+    The first round compares the texts of every group with an equal band with two
+    of them, which connects most near copies. Texts of groups that are not
+    connected then are compared in full where the group is small; in large ones
+    with members of other components and within finer groups, round by round,
+    until ``QUIET_ROUNDS`` rounds find no new link or every large group is connected.
     """
     signatures = written(_signatures(docs, key, text, size), "signatures")
     distinct = signatures.where("n_shingles > 0").groupBy("text_id")
     texts = written(distinct.agg(F.first("n_shingles").alias("n_shingles"), F.first("registers").alias("registers")), "distinct-texts")
-    band = lambda k: F.xxhash64(F.lit(k), F.substring("registers", 2 * ROWS * k + 1, 2 * ROWS))
-    banded = texts.select("text_id", F.explode(F.array(*[band(k) for k in range(BANDS)])).alias("band"))
 
-    links, labels, turn = None, None, 0
-    while True:
-        likely = written(_likely(_candidates(banded, labels, turn), texts, percent / 100), "likely-pairs")
-        found = written(_confirmed(likely, docs, text, size, percent), "links")
-        if found.isEmpty():
+    links, labels, open_texts, turn, quiet = None, None, texts, 0, 0
+    while quiet < QUIET_ROUNDS:
+        full = SMALL_GROUP if turn else 2
+        groups = _groups(open_texts, labels, turn)
+        likely = written(_likely(_candidates(groups, full), texts, percent / 100), "likely-pairs")
+        found = None if likely.isEmpty() else written(_confirmed(likely, docs, text, size, percent), "links")
+        if found is None or found.isEmpty():
+            quiet += 1
+        else:
+            links, quiet = found if links is None else links.union(found), 0
+            labels = connected_labels(links)
+        unsettled = _unsettled(groups, labels, full)
+        if unsettled.isEmpty():
             break
-        links = found if links is None else links.union(found)
-        labels, turn = connected_labels(links), turn + 1
+        open_texts, turn = written(texts.join(unsettled, "text_id"), "open-texts"), turn + 1
 
     labelled = signatures.select(F.col("key").alias(key), "n_shingles", F.when(F.col("n_shingles") > 0, F.col("text_id")).alias("text_id"))
     if labels is not None:

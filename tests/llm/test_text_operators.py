@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 from collections import Counter
 
 import pytest
@@ -111,10 +112,10 @@ def test_quality_rules_accept_odd_rows(docs):
     assert len(rows) == docs.count() and not any(r["kept"] for r in rows if r["n_words"] < 20)
 
 
-def test_near_duplicates_match_all_pairs(documents):
-    got = {r["doc_id"]: r["component_id"] for r in near_duplicates.near_duplicate_groups(documents, size=2).collect()}
+def smallest_reachable(docs):
+    """The smallest doc_id that links on two-word shingles lead to, from comparing all pairs."""
     sets = {}
-    for row in documents.select("doc_id", "text").collect():
+    for row in docs.select("doc_id", "text").collect():
         words = (row["text"] or "").encode().lower().split()
         sets[row["doc_id"]] = frozenset(zip(words, words[1:])) if len(words) > 1 else frozenset(words)
     smallest = {i: i for i in sets}
@@ -126,7 +127,28 @@ def test_near_duplicates_match_all_pairs(documents):
             low = min(smallest[a], smallest[b])
             changed |= low != max(smallest[a], smallest[b])
             smallest[a] = smallest[b] = low
-    assert got == smallest
+    return smallest
+
+
+def test_near_duplicates_match_all_pairs(documents):
+    got = {r["doc_id"]: r["component_id"] for r in near_duplicates.near_duplicate_groups(documents, size=2).collect()}
+    assert got == smallest_reachable(documents)
+
+
+def test_large_groups_of_related_texts_lose_no_link(spark):
+    """Texts from one template whose similarities lie on both sides of the limit."""
+    rng = random.Random(5)
+    rows = []
+    for i in range(400):
+        words = [f"w{k}" for k in range(120)]
+        for _ in range(rng.choice([4, 8, 9, 10, 12])):
+            words[rng.randrange(120)] = f"x{rng.randrange(40)}"
+        rows.append((i, " ".join(words)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    expected = smallest_reachable(docs)
+    assert 10 < len(set(expected.values())) < 390
+    got = {r["doc_id"]: r["component_id"] for r in near_duplicates.near_duplicate_groups(docs, size=2).collect()}
+    assert {i: (c, expected[i]) for i, c in got.items() if c != expected[i]} == {}
 
 
 def test_near_duplicates_accept_odd_rows(docs):
