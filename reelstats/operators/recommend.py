@@ -24,7 +24,6 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstats import fs
 from reelstats.functions.indexing import dense_index
 
 INT_MAX = 2**31 - 1
@@ -281,7 +280,9 @@ def recommend_users_for_movie(rec: Recommender, movies: DataFrame, movie_id: int
 def save_recommender(rec: Recommender, path: str, overwrite: bool = False) -> None:
     """Write the model and its id indexes under ``path``.
 
-    An existing saved model is replaced only when ``overwrite`` is set.
+    An existing saved model is replaced only when ``overwrite`` is set. A list
+    of the model's own indexes is written too, so that an index left by a
+    replaced model is never loaded with this one.
     """
     writer = rec.model.write()
     if overwrite:
@@ -292,10 +293,14 @@ def save_recommender(rec: Recommender, path: str, overwrite: bool = False) -> No
         rec.user_index.write.mode(mode).parquet(f"{path}/user_index")
     if rec.item_index is not None:
         rec.item_index.write.mode(mode).parquet(f"{path}/item_index")
+    own = rec.user_index is not None, rec.item_index is not None
+    spark = rec.model.userFactors.sparkSession
+    spark.range(1).select(F.lit(own[0]).alias("user_index"), F.lit(own[1]).alias("item_index")).write.mode(mode).parquet(f"{path}/indexes")
 
 
 def load_recommender(spark: SparkSession, path: str) -> Recommender:
     model = ALSModel.load(f"{path}/model")
-    user_index = spark.read.parquet(f"{path}/user_index") if fs.exists(spark, f"{path}/user_index") else None
-    item_index = spark.read.parquet(f"{path}/item_index") if fs.exists(spark, f"{path}/item_index") else None
+    own = spark.read.parquet(f"{path}/indexes").head()
+    user_index = spark.read.parquet(f"{path}/user_index") if own["user_index"] else None
+    item_index = spark.read.parquet(f"{path}/item_index") if own["item_index"] else None
     return Recommender(model, user_index, item_index)

@@ -66,14 +66,15 @@ def movie_means_with_titles(
 def movie_avg_rating_above(
     valid: DataFrame, movies: DataFrame, threshold: float = 2.0, catalog_rows: int | None = None
 ) -> DataFrame:
-    """Mean per catalog movie of the ratings strictly above ``threshold``."""
+    """Mean per catalog movie of the ratings strictly above ``threshold``.
+
+    Means are formed before the semi-join, so a movie with very many ratings
+    reaches the shuffle as partial sums; Spark moves a broadcast semi-join
+    below the aggregation by itself.
+    """
     side = movie_side(movies, catalog_rows, [])
-    return (
-        valid.where(F.col("rating") > F.lit(float(threshold)))
-        .join(side, "movie_id", "left_semi")
-        .groupBy("movie_id")
-        .agg(F.avg("rating").alias("avg_rating"))
-    )
+    above = valid.where(F.col("rating") > F.lit(float(threshold)))
+    return above.groupBy("movie_id").agg(F.avg("rating").alias("avg_rating")).join(side, "movie_id", "left_semi")
 
 
 def movie_stats(valid: DataFrame, movies: DataFrame, catalog_rows: int | None = None) -> DataFrame:

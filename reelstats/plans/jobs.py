@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from reelstats.operators import catalog, clean, joins, lookups, profile, rankings, stats
 from reelstats.plans.inputs import Inputs
 from reelstats.session import scratch_path
-from reelstats.sources.raw import RAW_SCHEMAS, RAW_TABLES
+from reelstats.sources.raw import RAW_SCHEMAS, RAW_TABLES, table_path
 
 
 # ---------------------------------------------------------------- cleaning
@@ -168,7 +168,8 @@ def _raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.table_shape(_raw_tables(spark, data_dir))
+    """Rows and columns as the files have them, columns beyond the declared schema included."""
+    return profile.table_shape({name: spark.read.parquet(table_path(data_dir, name)) for name in RAW_SCHEMAS})
 
 
 def duplicate_row_count(spark: SparkSession, data_dir: str) -> DataFrame:

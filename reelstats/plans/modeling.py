@@ -282,9 +282,9 @@ def answer_movie_rating_requests(spark: SparkSession, data_dir: str) -> DataFram
     )
     ids = asked.select("movie_id").distinct()
     means = (
-        t.valid.join(ids, "movie_id", "left_semi")
-        .groupBy("movie_id")
+        t.valid.groupBy("movie_id")
         .agg(F.avg("rating").alias("avg_rating"))
+        .join(ids, "movie_id", "left_semi")
         .join(movie_side(t.movies, t.catalog_rows, ["title"]), "movie_id", "left")
     )
     return asked.join(means, "movie_id", "inner").select("request_id", "movie_id", "title", "avg_rating")

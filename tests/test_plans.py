@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from reelstats.operators import stats
 from reelstats.plans import jobs, modeling
 
 
@@ -32,3 +33,14 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
     assert "ReadSchema: struct<userId:bigint,movieId:bigint,rating:double,timestamp:bigint>" in plan
     plan = _plan(jobs.movie_title(spark, small_dir, movie_id=5))
     assert "ReadSchema: struct<movieId:bigint,title:string,genres:string>" in plan
+
+
+def test_means_are_formed_before_a_shuffled_semi_join(spark, small_dir):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        t = jobs.Inputs(spark, small_dir)
+        plan = stats.movie_avg_rating_above(t.valid, t.movies)._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert 0 <= plan.index("Join LeftSemi") < plan.index("avg(")
