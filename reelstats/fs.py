@@ -1,8 +1,7 @@
 """Small file-system helpers over Hadoop's FileSystem API.
 
 They work on any path the cluster can reach (HDFS, object stores, local),
-and are used only for markers, listings and removing folders the library
-wrote itself in the same run.
+and are used only for markers and listings.
 """
 
 from __future__ import annotations
@@ -22,11 +21,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def mkdirs(spark: SparkSession, path: str) -> None:
-    hpath, fs = _path_and_fs(spark, path)
-    fs.mkdirs(hpath)
-
-
 def touch(spark: SparkSession, path: str, text: str = "") -> None:
     """Create (or replace) a small marker file holding ``text``."""
     hpath, fs = _path_and_fs(spark, path)
@@ -37,32 +31,9 @@ def touch(spark: SparkSession, path: str, text: str = "") -> None:
         out.close()
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    hpath, fs = _path_and_fs(spark, path)
-    stream = fs.open(hpath)
-    try:
-        jvm = spark.sparkContext._jvm
-        return str(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
-    finally:
-        stream.close()
-
-
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the direct children of ``path`` (empty if it does not exist)."""
     hpath, fs = _path_and_fs(spark, path)
     if not fs.exists(hpath):
         return []
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(hpath))
-
-
-def rename(spark: SparkSession, src: str, dst: str) -> bool:
-    hsrc, fs = _path_and_fs(spark, src)
-    hdst, _ = _path_and_fs(spark, dst)
-    return bool(fs.rename(hsrc, hdst))
-
-
-def remove_own(spark: SparkSession, path: str) -> None:
-    """Remove a folder this library created earlier in the same run."""
-    hpath, fs = _path_and_fs(spark, path)
-    if fs.exists(hpath):
-        fs.delete(hpath, True)

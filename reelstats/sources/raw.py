@@ -86,7 +86,3 @@ def table_path(data_dir: str, name: str) -> str:
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One raw table from ``<data_dir>/<name>.parquet`` with its declared schema."""
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(data_dir, name))
-
-
-def read_all_raw(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return {name: read_raw(spark, data_dir, name) for name in RAW_TABLES}
