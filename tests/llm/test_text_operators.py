@@ -151,6 +151,26 @@ def test_large_groups_of_related_texts_lose_no_link(spark):
     assert {i: (c, expected[i]) for i, c in got.items() if c != expected[i]} == {}
 
 
+def test_pairs_above_the_limit_are_found_among_texts_just_below_it(spark):
+    """Texts share 170 of 200 words with all others (similarity 0.74) and 9 more with their partner (0.81)."""
+    common = [f"c{k}" for k in range(170)]
+    rows = [(i, " ".join([*common, *(f"p{i // 2}_{k}" for k in range(9)), *(f"u{i}_{k}" for k in range(21))])) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r["doc_id"]: r["component_id"] for r in near_duplicates.near_duplicate_groups(docs, size=1).collect()}
+    assert {i: c for i, c in got.items() if c != i - i % 2} == {}
+
+
+def test_blocks_of_a_large_group_keep_every_connection(spark, monkeypatch):
+    """Texts drawn from few words have no rare shingles, so all of them are compared."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", 64)
+    rng = random.Random(8)
+    rows = [(i, " ".join(f"w{k} ." for k in sorted(rng.sample(range(44), 38)))) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    expected = smallest_reachable(docs)
+    got = {r["doc_id"]: r["component_id"] for r in near_duplicates.near_duplicate_groups(docs, size=2).collect()}
+    assert got == expected
+
+
 def test_near_duplicates_accept_odd_rows(docs):
     rows = near_duplicates.near_duplicate_groups(docs).collect()
     assert len(rows) == docs.count()
