@@ -37,3 +37,9 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(hpath))
+
+
+def modified(spark: SparkSession, path: str) -> int:
+    """When the newest file at or directly under ``path`` was written, in milliseconds."""
+    hpath, fs = _path_and_fs(spark, path)
+    return max([fs.getFileStatus(hpath).getModificationTime(), *(s.getModificationTime() for s in fs.listStatus(hpath))])

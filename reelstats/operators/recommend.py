@@ -3,38 +3,23 @@
 MLlib's ALS takes 32-bit integer ids. When every training id already lies in
 [0, 2^31 - 1] the ids are used as they are; otherwise each side gets a dense
 index built by a distributed numbering (see ``functions.indexing``), and all
-outputs are mapped back to the original 64-bit ids.
-
-Top-k lists are blocked matrix products, never a cross join of rows. When
-the factor matrix of the side being ranked is proven small (an exact row
-count times the rank), it is shipped to every task once and each task scores
-its block of users (or movies) with one matrix product and a partial sort
-(``mapInPandas``, numpy); otherwise MLlib's ``recommendFor*`` does the same
-work through a shuffle of partial top-k lists.
+outputs are mapped back to the original 64-bit ids. Top-k lists come from
+``operators.top_matches`` over the two factor tables.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.functions.indexing import dense_index
+from reelstats.operators.top_matches import top_matches
 
 INT_MAX = 2**31 - 1
 
-# Largest factor matrix (rows x rank x 4 bytes) shipped whole to every task.
-MAX_SHIPPED_FACTOR_BYTES = 256 * 1024 * 1024
-# Scores held at once by one task: rows of a scoring block x ranked rows.
-SCORE_BLOCK_CELLS = 16 * 1024 * 1024
-# Rows of the scored side per partition.
-ROWS_PER_PARTITION = 20_000
-
 # Settings of the factorization the app serves from.
 DEFAULT_RANK = 10
 DEFAULT_MAX_ITER = 5
@@ -113,15 +98,27 @@ def fit_recommender(
     return Recommender(model, user_index, item_index)
 
 
+def user_factors(rec: Recommender) -> DataFrame:
+    """``id, features`` of every trained user, under the original ids."""
+    users = rec.model.userFactors.withColumnRenamed("id", "user_idx")
+    return _from_model_ids(users, "user_idx", "id", _renamed(rec.user_index, "user_id")).select("id", "features")
+
+
+def movie_factors(rec: Recommender) -> DataFrame:
+    """``id, features`` of every trained movie, under the original ids."""
+    movies = rec.model.itemFactors.withColumnRenamed("id", "movie_idx")
+    return _from_model_ids(movies, "movie_idx", "id", _renamed(rec.item_index, "movie_id")).select("id", "features")
+
+
+def _renamed(index: DataFrame | None, column: str) -> DataFrame | None:
+    return None if index is None else index.withColumnRenamed(column, "id")
+
+
 def factors(rec: Recommender) -> DataFrame:
     """``kind, id, factors``: one row per trained user and per trained movie."""
-    users = _from_model_ids(
-        rec.model.userFactors.withColumnRenamed("id", "user_idx"), "user_idx", "user_id", rec.user_index
-    ).select(F.lit("user").alias("kind"), F.col("user_id").alias("id"), F.col("features").alias("factors"))
-    movies = _from_model_ids(
-        rec.model.itemFactors.withColumnRenamed("id", "movie_idx"), "movie_idx", "movie_id", rec.item_index
-    ).select(F.lit("movie").alias("kind"), F.col("movie_id").alias("id"), F.col("features").alias("factors"))
-    return users.unionByName(movies)
+    sides = {"user": user_factors(rec), "movie": movie_factors(rec)}
+    rows = [side.select(F.lit(kind).alias("kind"), "id", F.col("features").alias("factors")) for kind, side in sides.items()]
+    return rows[0].unionByName(rows[1])
 
 
 def predict(rec: Recommender, rows: DataFrame) -> DataFrame:
@@ -132,129 +129,58 @@ def predict(rec: Recommender, rows: DataFrame) -> DataFrame:
     return rec.model.transform(mapped).select("user_id", "movie_id", "rating", "prediction")
 
 
-def _flatten(recs: DataFrame, key_idx: str, list_col: str, other_idx: str) -> DataFrame:
-    return recs.select(
-        key_idx, F.posexplode(list_col).alias("pos", "rec")
-    ).select(
-        key_idx,
-        (F.col("pos") + 1).cast("int").alias("rank"),
-        F.col(f"rec.{other_idx}").alias(other_idx),
-        F.col("rec.rating").alias("score"),
-    )
+def held_out_error(rec: Recommender, rows: DataFrame) -> DataFrame:
+    """One row: ``n_scored`` of ``rows`` whose user and movie were trained, and their ``rmse``."""
+    error = F.pow(F.col("rating") - F.col("prediction"), 2)
+    return predict(rec, rows).agg(F.count("*").alias("n_scored"), F.sqrt(F.avg(error)).alias("rmse"))
+
 
+def _movies_for(rec: Recommender, users: DataFrame, k: int) -> DataFrame:
+    return top_matches(users, movie_factors(rec), k).toDF("user_id", "rank", "movie_id", "score")
 
-def _user_rows(rec: Recommender, flat: DataFrame) -> DataFrame:
-    out = _from_model_ids(flat, "user_idx", "user_id", rec.user_index)
-    out = _from_model_ids(out, "movie_idx", "movie_id", rec.item_index)
-    return out.select("user_id", "rank", "movie_id", "score")
-
-
-def _movie_rows(rec: Recommender, flat: DataFrame) -> DataFrame:
-    out = _from_model_ids(flat, "movie_idx", "movie_id", rec.item_index)
-    out = _from_model_ids(out, "user_idx", "user_id", rec.user_index)
-    return out.select("movie_id", "rank", "user_id", "score")
-
-
-def _blocked_top_k(src: DataFrame, dst: DataFrame, k: int, src_idx: str, dst_idx: str) -> DataFrame:
-    """Top ``k`` rows of ``dst`` by factor dot product for every row of
-    ``src`` (both ``id, features``). Callers check first that ``dst`` is
-    within :data:`MAX_SHIPPED_FACTOR_BYTES` (:func:`_fits`)."""
-    spark = src.sparkSession
-    schema = f"{src_idx} int, rank int, {dst_idx} int, score float"
-    table = dst.toPandas()
-    n_dst = len(table)
-    if n_dst == 0:
-        return spark.createDataFrame([], schema)
-    ids = table["id"].to_numpy(np.int32)
-    matrix = np.stack(table["features"].to_numpy()).astype(np.float32)
-    shipped = spark.sparkContext.broadcast((ids, np.ascontiguousarray(matrix.T)))
-    kk = min(k, n_dst)
-    block = max(1, min(4096, SCORE_BLOCK_CELLS // n_dst))
-
-    def score(batches):
-        dst_ids, dst_t = shipped.value
-        ranks = np.arange(1, kk + 1, dtype=np.int32)
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            src_ids = pdf["id"].to_numpy(np.int32)
-            vectors = np.stack(pdf["features"].to_numpy()).astype(np.float32)
-            for start in range(0, len(src_ids), block):
-                scores = vectors[start : start + block] @ dst_t
-                best = np.argpartition(scores, scores.shape[1] - kk, axis=1)[:, -kk:]
-                best_scores = np.take_along_axis(scores, best, 1)
-                order = np.argsort(-best_scores, axis=1, kind="stable")
-                yield pd.DataFrame(
-                    {
-                        src_idx: np.repeat(src_ids[start : start + block], kk),
-                        "rank": np.tile(ranks, len(best)),
-                        dst_idx: dst_ids[np.take_along_axis(best, order, 1).ravel()],
-                        "score": np.take_along_axis(best_scores, order, 1).ravel(),
-                    }
-                )
-
-    n_src = src.count()
-    parts = max(spark.sparkContext.defaultParallelism * 2, math.ceil(n_src / ROWS_PER_PARTITION))
-    return src.repartition(parts).mapInPandas(score, schema)
-
-
-def _user_top_k(rec: Recommender, user_factors: DataFrame, k: int) -> DataFrame:
-    flat = _blocked_top_k(user_factors, rec.model.itemFactors, k, "user_idx", "movie_idx")
-    return _user_rows(rec, flat)
-
-
-def _movie_top_k(rec: Recommender, movie_factors: DataFrame, k: int) -> DataFrame:
-    flat = _blocked_top_k(movie_factors, rec.model.userFactors, k, "movie_idx", "user_idx")
-    return _movie_rows(rec, flat)
-
-
-def _fits(rec: Recommender, other_side: DataFrame) -> bool:
-    n = other_side.count()
-    return n * rec.model.rank * 4 <= MAX_SHIPPED_FACTOR_BYTES
+
+def _users_for(rec: Recommender, movies: DataFrame, k: int) -> DataFrame:
+    return top_matches(movies, user_factors(rec), k).toDF("movie_id", "rank", "user_id", "score")
+
+
+def _listed(side: DataFrame, ids: DataFrame) -> DataFrame:
+    return side.join(ids.select(F.col(ids.columns[0]).cast("bigint").alias("id")), "id", "left_semi")
 
 
 def recommend_for_all_users(rec: Recommender, k: int = 10) -> DataFrame:
     """Top ``k`` movies per trained user: ``user_id, rank, movie_id, score``."""
-    if _fits(rec, rec.model.itemFactors):
-        return _user_top_k(rec, rec.model.userFactors, k)
-    flat = _flatten(rec.model.recommendForAllUsers(k), "user_idx", "recommendations", "movie_idx")
-    return _user_rows(rec, flat)
+    return _movies_for(rec, user_factors(rec), k)
 
 
 def recommend_for_all_movies(rec: Recommender, k: int = 10) -> DataFrame:
     """Top ``k`` users per trained movie: ``movie_id, rank, user_id, score``."""
-    if _fits(rec, rec.model.userFactors):
-        return _movie_top_k(rec, rec.model.itemFactors, k)
-    flat = _flatten(rec.model.recommendForAllItems(k), "movie_idx", "recommendations", "user_idx")
-    return _movie_rows(rec, flat)
+    return _users_for(rec, movie_factors(rec), k)
 
 
 def recommend_for_users(rec: Recommender, users: DataFrame, k: int = 10) -> DataFrame:
     """Top ``k`` movies for each supplied user id (first column of ``users``)."""
-    ids = users.select(F.col(users.columns[0]).cast("bigint").alias("user_id")).distinct()
-    mapped = _to_model_ids(ids, "user_id", rec.user_index, "user_idx").select("user_idx")
-    if _fits(rec, rec.model.itemFactors):
-        subset = rec.model.userFactors.join(mapped, F.col("id") == F.col("user_idx"), "left_semi")
-        return _user_top_k(rec, subset, k)
-    flat = _flatten(rec.model.recommendForUserSubset(mapped, k), "user_idx", "recommendations", "movie_idx")
-    return _user_rows(rec, flat)
+    return _movies_for(rec, _listed(user_factors(rec), users), k)
 
 
 def recommend_for_movies(rec: Recommender, movies: DataFrame, k: int = 10) -> DataFrame:
     """Top ``k`` users for each supplied movie id (first column of ``movies``)."""
-    ids = movies.select(F.col(movies.columns[0]).cast("bigint").alias("movie_id")).distinct()
-    mapped = _to_model_ids(ids, "movie_id", rec.item_index, "movie_idx").select("movie_idx")
-    if _fits(rec, rec.model.userFactors):
-        subset = rec.model.itemFactors.join(mapped, F.col("id") == F.col("movie_idx"), "left_semi")
-        return _movie_top_k(rec, subset, k)
-    flat = _flatten(rec.model.recommendForItemSubset(mapped, k), "movie_idx", "recommendations", "user_idx")
-    return _movie_rows(rec, flat)
-
-
-def recommend_for_all_users_mllib(rec: Recommender, k: int = 10) -> DataFrame:
-    """MLlib's blocked top-k for every user (the path taken beyond the size bound)."""
-    flat = _flatten(rec.model.recommendForAllUsers(k), "user_idx", "recommendations", "movie_idx")
-    return _user_rows(rec, flat)
+    return _users_for(rec, _listed(movie_factors(rec), movies), k)
+
+
+def similar_movies(rec: Recommender, movies: DataFrame, k: int = 10) -> DataFrame:
+    """For each trained movie the ``k`` others whose factors point most nearly its way.
+
+    ``movie_id, rank, similar_movie_id, title, similarity``: the cosine of the
+    factor vectors, 0 if one is all zeros. ``movies`` gives the titles.
+    """
+    length = F.sqrt(F.aggregate("features", F.lit(0.0), lambda total, x: total + x.cast("double") * x))
+    unit = F.transform("features", lambda x: F.coalesce(F.try_divide(x.cast("double"), length), F.lit(0.0)).cast("float"))
+    directions = movie_factors(rec).select("id", unit.alias("features"))
+    similar = top_matches(directions, directions, k, skip_same_id=True)
+    titles = movies.select(F.col("movie_id").alias("match_id"), "title")
+    return similar.join(titles, "match_id", "left").select(
+        F.col("query_id").alias("movie_id"), "rank", F.col("match_id").alias("similar_movie_id"), "title", F.col("score").cast("double").alias("similarity")
+    )
 
 
 def recommend_titles_for_user(rec: Recommender, movies: DataFrame, user_id: int, k: int = 10) -> DataFrame:

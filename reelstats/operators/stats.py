@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstats.functions.numeric import round_half_even
@@ -140,33 +140,60 @@ def _rounded_tenths(valid: DataFrame) -> DataFrame:
     return movie_avg_rating(valid).select(F.rint(F.col("avg_rating") * 10).cast("bigint").alias("t"))
 
 
-def movie_mean_histogram(valid: DataFrame, bins: int = 10) -> DataFrame:
+def movie_mean_histogram(valid: DataFrame, bins: int | str = 10) -> DataFrame:
     """Equal-width binned counts of per-movie means rounded to one decimal.
 
-    Binning is done on whole tenths with integer arithmetic, so bin edges do
-    not depend on float error; the last bin is closed. Empty bins are listed.
+    ``bins`` is their number, or ``"auto"`` for :func:`automatic_bins`. Binning is
+    done on whole tenths with integer arithmetic, so edges do not depend on float
+    error; the last bin is closed. Empty bins are listed. The counts per tenth
+    are at most 46 rows, so the rest of the work is done on those.
     """
-    if bins < 1:
+    if bins != "auto" and bins < 1:
         raise ValueError("bins must be at least 1")
-    tenths = _rounded_tenths(valid)
-    bounds = tenths.agg(F.min("t").alias("lo"), F.max("t").alias("hi")).select(
-        "lo", "hi", F.when(F.col("hi") == F.col("lo"), F.lit(1)).otherwise(F.lit(bins)).alias("nb")
-    )
-    # The bounds are scalar subqueries, evaluated once inside the plan.
-    lo, hi, nb = (bounds.select(c).scalar() for c in ("lo", "hi", "nb"))
-    bin_of = F.when(hi == lo, F.lit(1)).otherwise(
-        F.least(nb, F.floor(((F.col("t") - lo) * nb) / (hi - lo)).cast("int") + 1)
-    )
-    counts = tenths.select(bin_of.alias("bin")).groupBy("bin").agg(F.count(F.lit(1)).alias("n_movies"))
-    all_bins = bounds.select("lo", "hi", "nb", F.explode(F.sequence(F.lit(1), F.col("nb"))).alias("bin"))
-    width_num = F.col("hi") - F.col("lo")
-    denom = F.col("nb") * 10.0
-    return all_bins.join(counts, "bin", "left").select(
-        F.col("bin").cast("int").alias("bin"),
-        ((F.col("lo") * F.col("nb") + (F.col("bin") - 1) * width_num) / denom).alias("lower_edge"),
-        ((F.col("lo") * F.col("nb") + F.col("bin") * width_num) / denom).alias("upper_edge"),
-        F.coalesce(F.col("n_movies"), F.lit(0)).cast("bigint").alias("n_movies"),
-    )
+    counts = {r.t: r.n for r in _rounded_tenths(valid).groupBy("t").agg(F.count("*").alias("n")).collect()}
+    schema = "bin int, lower_edge double, upper_edge double, n_movies bigint"
+    if not counts:
+        return valid.sparkSession.createDataFrame([], schema)
+    low, high = min(counts), max(counts)
+    number = 1 if low == high else automatic_bins(counts) if bins == "auto" else bins
+    held = [0] * number
+    for tenth, n in counts.items():
+        held[min(number - 1, (tenth - low) * number // max(1, high - low))] += n
+    edge = lambda i: (low * number + i * (high - low)) / (10 * number)
+    return valid.sparkSession.createDataFrame([(i + 1, edge(i), edge(i + 1), n) for i, n in enumerate(held)], schema)
+
+
+def automatic_bins(counts: dict[int, int]) -> int:
+    """The number of equal bins for whole values with their counts: the larger that the two
+    common rules give, one by the number of values, one by their interquartile range.
+
+    Whole numbers throughout: quartiles are kept in quarters, and the rules'
+    logarithm and cube root are compared as powers.
+    """
+    n, spread = sum(counts.values()), max(counts) - min(counts)
+    by_count = (n - 1).bit_length() + 1
+    quarters = _at(counts, 3 * (n - 1)) - _at(counts, n - 1)
+    if not quarters:
+        return by_count
+    by_range = 1
+    while (by_range * quarters) ** 3 < 8 * spread**3 * n:
+        by_range *= 2
+    low = by_range // 2
+    while low + 1 < by_range:
+        middle = (low + by_range) // 2
+        low, by_range = (middle, by_range) if (middle * quarters) ** 3 < 8 * spread**3 * n else (low, middle)
+    return max(by_count, by_range)
+
+
+def _at(counts: dict[int, int], place: int) -> int:
+    """Four times the value at ``place`` quarters from the first, between neighbours in proportion."""
+    whole, part = divmod(place, 4)
+    upto, found = 0, []
+    for value, n in sorted(counts.items()):
+        upto += n
+        while len(found) < 2 and whole + len(found) < upto:
+            found.append(value)
+    return 4 * found[0] + part * (found[-1] - found[0])
 
 
 def movie_mean_density(valid: DataFrame, points: int = 200) -> DataFrame:
@@ -211,6 +238,11 @@ def movie_mean_density(valid: DataFrame, points: int = 200) -> DataFrame:
     )
 
 
+def movies_per_genre(movies: DataFrame) -> DataFrame:
+    """Catalog movies in each genre, rated or not."""
+    return movies.select(F.explode("genre_list").alias("genre")).groupBy("genre").agg(F.count("*").alias("n_movies"))
+
+
 def _movie_rating_sums(valid: DataFrame, *extra_keys) -> DataFrame:
     return valid.groupBy("movie_id", *extra_keys).agg(
         F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s")
@@ -329,24 +361,24 @@ def recent_user_activity(valid: DataFrame) -> DataFrame:
     return recent_ratings(valid).groupBy("user_id").agg(F.count(F.lit(1)).alias("n_ratings"))
 
 
-def approx_distinct_raters_by_movie(valid: DataFrame, lg_config_k: int = 14) -> DataFrame:
-    """Estimated distinct raters per movie from mergeable HLL sketches.
+def approx_distinct_raters_by_movie(valid: DataFrame, lg_entries: int = 14) -> DataFrame:
+    """Estimated distinct raters per movie from mergeable theta sketches.
 
-    The sketch keeps exact coupons for small groups and about
-    1.04/sqrt(2^lg_config_k) relative error (under 1% at 14) for large ones; it
-    merges across map tasks, so a blockbuster never gathers its raters in one place.
+    A sketch keeps the 64-bit hashes of up to ``2^lg_entries`` users and counts
+    them exactly; beyond that it holds a sample with a relative error of about
+    ``2^(-lg_entries/2)`` (under 1% at 14). Sketches merge across tasks, so a
+    blockbuster never gathers its raters in one place.
     """
-    return valid.groupBy("movie_id").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_config_k)).alias("n_users_approx")
-    )
+    return valid.groupBy("movie_id").agg(_distinct_users(lg_entries).alias("n_users_approx"))
+
+
+def _distinct_users(lg_entries: int) -> Column:
+    return F.theta_sketch_estimate(F.theta_sketch_agg("user_id", lg_entries))
 
 
-def approx_active_users_per_year(valid: DataFrame, lg_config_k: int = 14) -> DataFrame:
+def approx_active_users_per_year(valid: DataFrame, lg_entries: int = 14) -> DataFrame:
     """Estimated distinct active users and exact rating count per UTC year."""
-    return valid.groupBy(F.year("rated_at").alias("year")).agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_config_k)).alias("n_users_approx"),
-        F.count(F.lit(1)).alias("n_ratings"),
-    )
+    return valid.groupBy(F.year("rated_at").alias("year")).agg(_distinct_users(lg_entries).alias("n_users_approx"), F.count("*").alias("n_ratings"))
 
 
 def median_rating_by_movie(valid: DataFrame) -> DataFrame:
@@ -449,6 +481,8 @@ GENRE_COUNTS_SQL = with_ctes(
     MOVIE_GENRES_CTE,
     body="SELECT genre, count(*) AS n_ratings FROM valid v JOIN movie_genres g ON v.movie_id = g.movie_id GROUP BY genre",
 )
+MOVIES_PER_GENRE_SQL = with_ctes(MOVIES_CTE, MOVIE_GENRES_CTE, body="SELECT genre, count(*) AS n_movies FROM movie_genres GROUP BY genre")
+
 GENRE_SHARE_SQL = with_ctes(
     VALID_RATINGS_CTE,
     MOVIES_CTE,

@@ -10,18 +10,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstats.operators import catalog, clean, joins, lookups, profile, rankings, stats
+from reelstats.operators import audit, catalog, clean, joins, lookups, profile, rankings, stats, tags
 from reelstats.plans.inputs import Inputs
 from reelstats.session import scratch_path
 from reelstats.sources.raw import RAW_SCHEMAS, RAW_TABLES, table_path
 
 
 # ---------------------------------------------------------------- cleaning
-def ingest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_ratings(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Validate every raw rating; write the canonical table and the quarantine
-    side by side; return the canonical table as written."""
+    side by side; return the canonical table as written.
+
+    A rerun with the same ``target`` folder replaces both tables. Without one,
+    each run writes to a new folder of the shared scratch space.
+    """
     t = Inputs(spark, data_dir)
-    root = scratch_path(spark, "ingest_ratings")
+    root = target or scratch_path(spark, "ingest_ratings")
     write_ratings_tables(t.raw("movie_ratings"), root)
     return spark.read.parquet(f"{root}/ratings")
 
@@ -248,6 +252,15 @@ def movie_mean_histogram(spark: SparkSession, data_dir: str, bins: int = 10) ->
     return stats.movie_mean_histogram(Inputs(spark, data_dir).valid, bins)
 
 
+def movie_mean_histogram_auto(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The histogram with as many bins as the data ask for."""
+    return stats.movie_mean_histogram(Inputs(spark, data_dir).valid, "auto")
+
+
+def movies_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.movies_per_genre(Inputs(spark, data_dir).movies)
+
+
 def movie_mean_density(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.movie_mean_density(Inputs(spark, data_dir).valid)
 
@@ -389,3 +402,19 @@ def split_genres(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def genres_to_string(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.genres_to_string(Inputs(spark, data_dir).movies)
+
+
+# ---------------------------------------------------------------- audit and tags
+def audit_dataset(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Checked and breaking rows per rule; every breaking row is written to ``target``,
+    by default a new scratch folder."""
+    t = Inputs(spark, data_dir)
+    tables = {name: t.raw(name) for name in audit.rules()}
+    path = target or scratch_path(spark, "rule_breaks")
+    audit.breaking_rows(tables).write.mode("overwrite").partitionBy("rule").parquet(path)
+    breaking = spark.read.schema("table_name string, row string, rule string").parquet(path)
+    return audit.audit_summary(tables, breaking)
+
+
+def tag_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tags.tag_usage(Inputs(spark, data_dir).raw("movie_tags"))

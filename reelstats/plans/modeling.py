@@ -1,9 +1,9 @@
 """Model jobs: the linear baseline, the ALS recommender and the app's answers.
 
-The train/test split is written once per session and data folder (so fit and
-evaluation see the same rows, and lineage is cut), and one fitted
+The train/test split is written once per session and state of the data folder
+(so fit and evaluation see the same rows, and lineage is cut), and one fitted
 factorization is saved and shared by every serving job in the session, as
-the web app shares one model object.
+the web app shares one model object. Both are made anew when the tables change.
 """
 
 from __future__ import annotations
@@ -14,12 +14,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelstats import fs
 from reelstats.functions.validity import is_valid_update_row
-from reelstats.operators import rankings, recommend, requests, stats, training
+from reelstats.operators import backtest, latency, rankings, recommend, requests, stats, training, tuning
 from reelstats.operators.joins import movie_side
 from reelstats.plans.inputs import Inputs
 from reelstats.plans.jobs import top_movie_id, top_user_id
 from reelstats.session import scratch_path
+from reelstats.sources.raw import table_path
 
 log = logging.getLogger(__name__)
 
@@ -31,11 +33,12 @@ class _Prepared:
     model_path: str | None = None
 
 
-_PREPARED: dict[tuple[str, str], _Prepared] = {}
+_PREPARED: dict[tuple, _Prepared] = {}
 
 
-def _key(spark: SparkSession, data_dir: str) -> tuple[str, str]:
-    return spark.sparkContext.applicationId, data_dir.rstrip("/")
+def _key(spark: SparkSession, data_dir: str) -> tuple:
+    written = (fs.modified(spark, table_path(data_dir, name)) for name in ("movie_ratings", "movie_catalog"))
+    return spark.sparkContext.applicationId, data_dir.rstrip("/"), *written
 
 
 def prepared_split(spark: SparkSession, data_dir: str, seed: int = 42, train_pct: int = 80) -> DataFrame:
@@ -155,31 +158,44 @@ def als_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend.predict(loaded, _test(prepared_split(spark, data_dir)))
 
 
-def train_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_recommender(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The app's start-up job: split (persisted), fit and save the model, write
-    per-movie means for the app, and report held-out error."""
+    per-movie means for the app, and report held-out error.
+
+    With a ``target`` folder, the model, ``movie_means`` and ``evaluation`` in it are
+    replaced, where ``recommend.load_recommender`` finds the model in any session.
+    """
     t = Inputs(spark, data_dir)
     split = prepared_split(spark, data_dir)
     rec = shared_recommender(spark, data_dir)
-    prepared = _PREPARED[_key(spark, data_dir)]
-    stats.movie_avg_rating(t.valid).write.mode("overwrite").parquet(f"{prepared.model_path}/movie_means")
-    scored = recommend.predict(rec, _test(split))
-    err = scored.agg(
-        F.count(F.lit(1)).alias("n_scored"),
-        F.sqrt(F.avg(F.pow(F.col("rating") - F.col("prediction"), 2))).alias("rmse"),
-    )
-    result = split.agg(
-        F.count_if(F.col("split") == "train").alias("n_train"),
-        F.count_if(F.col("split") == "test").alias("n_test"),
-    ).select("n_train", "n_test", err.select("n_scored").scalar().alias("n_scored"), err.select("rmse").scalar().alias("rmse"))
-    path = f"{prepared.model_path}/evaluation"
-    result.write.mode("overwrite").parquet(path)
-    written = spark.read.parquet(path)
+    path = target or _PREPARED[_key(spark, data_dir)].model_path
+    if target:
+        recommend.save_recommender(rec, target, overwrite=True)
+    stats.movie_avg_rating(t.valid).write.mode("overwrite").parquet(f"{path}/movie_means")
+    counts = split.agg(F.count_if(F.col("split") == "train").alias("n_train"), F.count_if(F.col("split") == "test").alias("n_test"))
+    error = recommend.held_out_error(rec, _test(split))
+    result = counts.select("*", *[error.select(c).scalar().alias(c) for c in error.columns])
+    result.write.mode("overwrite").parquet(f"{path}/evaluation")
+    written = spark.read.parquet(f"{path}/evaluation")
     row = written.first()
     log.info("held-out rmse %s over %s scored pairs", row.rmse, row.n_scored)
     return written
 
 
+def tune_recommender(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The error of each rank and regularization on validation ratings; the best setting is
+    refitted, tested once and saved to ``target``, by default a new scratch folder."""
+    return tuning.tune_recommender(prepared_split(spark, data_dir), target or scratch_path(spark, "tuned_recommender"))
+
+
+def backtest_models(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The models' errors on ratings that arrived after the export; the factorization is
+    saved to ``target``, by default a new scratch folder."""
+    t = Inputs(spark, data_dir)
+    training_rows = _written(spark, training_set(spark, data_dir), "backtest_training")
+    return backtest.backtest_models(training_rows, t.raw("rating_updates"), target or scratch_path(spark, "backtested_recommender"))
+
+
 def _written(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     path = scratch_path(spark, purpose)
     df.write.mode("overwrite").parquet(path)
@@ -196,6 +212,13 @@ def recommend_for_all_movies(spark: SparkSession, data_dir: str, k: int = 10) ->
     return _written(spark, recommend.recommend_for_all_movies(rec, k), "recommend_for_all_movies")
 
 
+def similar_movies(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Every trained movie's ``k`` most similar movies, written as a table for the app."""
+    t = Inputs(spark, data_dir)
+    titles = movie_side(t.movies, t.catalog_rows, ["title"])
+    return _written(spark, recommend.similar_movies(shared_recommender(spark, data_dir), titles, k), "similar_movies")
+
+
 def _requested_ids(spark: SparkSession, data_dir: str, route: str) -> DataFrame:
     t = Inputs(spark, data_dir)
     valid_requests = requests.validate_app_requests(t.raw("app_requests"))
@@ -339,3 +362,10 @@ def answer_recommend_users_requests(spark: SparkSession, data_dir: str, k: int =
         movie_side(t.movies, t.catalog_rows, ["title"]), "movie_id", "inner"
     )
     return asked.join(recs, "movie_id", "inner").select("request_id", "rank", "user_id", "score", "title")
+
+
+def request_latency_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per route and hour of the request log: outcomes and answer times."""
+    t = Inputs(spark, data_dir)
+    known = latency.answerable_ids(_train(prepared_split(spark, data_dir)), t.valid)
+    return latency.request_latency_mix(_valid_requests(t), t.raw("app_responses"), known)

@@ -78,6 +78,10 @@ RAW_SCHEMAS: dict[str, StructType] = {
 
 RAW_TABLES = list(RAW_SCHEMAS)
 
+RESPONSES_SCHEMA = StructType([StructField("requestId", LongType()), StructField("answeredAt", TimestampType())])
+# The web app's answers are read like the other tables, but are not part of the dataset's profile.
+TABLE_SCHEMAS = RAW_SCHEMAS | {"app_responses": RESPONSES_SCHEMA}
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -85,4 +89,4 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One raw table from ``<data_dir>/<name>.parquet`` with its declared schema."""
-    return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))

@@ -7,13 +7,13 @@ import math
 
 import duckdb
 
-from reelstats.sources.raw import RAW_TABLES, table_path
+from reelstats.sources.raw import TABLE_SCHEMAS, table_path
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in RAW_TABLES:
+    for name in TABLE_SCHEMAS:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{table_path(data_dir, name)}')")
     rel = con.sql(sql)
     return rel.columns, rel.fetchall()

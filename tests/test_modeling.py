@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import math
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
-from reelstats.operators import requests, training
+from reelstats.operators import latency, recommend, requests, top_matches, training
 from reelstats.plans import modeling
+from reelstats.plans.inputs import Inputs
 from tests.compare import assert_same_rows
 
 SQL_CASES = {
@@ -21,6 +22,7 @@ SQL_CASES = {
     "regression_metrics": (modeling.regression_metrics, training.REGRESSION_METRICS_SQL, 6),
     "linear_baseline": (modeling.linear_baseline, training.LINEAR_BASELINE_SQL, 6),
     "validate_app_requests": (modeling.validate_app_requests, requests.VALIDATE_APP_REQUESTS_SQL, 10),
+    "request_latency_mix": (modeling.request_latency_mix, latency.REQUEST_LATENCY_MIX_SQL, 10),
     "answer_movie_rating_requests": (
         modeling.answer_movie_rating_requests, requests.ANSWER_MOVIE_RATING_REQUESTS_SQL, 10),
     "answer_listing_requests": (modeling.answer_listing_requests, requests.ANSWER_LISTING_REQUESTS_SQL, 10),
@@ -74,40 +76,10 @@ def test_save_load_scores_identically(spark, small_dir):
     assert before == after
 
 
-def test_recommend_for_all_users_laws(spark, small_dir):
-    users, movies = _factor_maps(spark, small_dir)
-    recs = modeling.recommend_for_all_users(spark, small_dir).collect()
-    by_user = {}
-    for r in recs:
-        by_user.setdefault(r.user_id, []).append(r)
-    assert set(by_user) == set(users)
-    k = min(10, len(movies))
-    for uid, rows in by_user.items():
-        rows.sort(key=lambda r: r.rank)
-        assert [r.rank for r in rows] == list(range(1, k + 1))
-        assert len({r.movie_id for r in rows}) == k
-        scores = [r.score for r in rows]
-        assert all(a >= b - 1e-6 for a, b in zip(scores, scores[1:]))
-        for r in rows:
-            dot = float(users[uid] @ movies[r.movie_id])
-            assert abs(r.score - dot) <= 1e-5 * max(1.0, abs(dot))
-        all_scores = sorted((float(users[uid] @ v) for v in movies.values()), reverse=True)
-        assert scores[-1] >= all_scores[k - 1] - 1e-4 * max(1.0, abs(all_scores[k - 1]))
-
-
-def test_recommend_for_all_movies_ranks(spark, small_dir):
-    users, _ = _factor_maps(spark, small_dir)
-    recs = modeling.recommend_for_all_movies(spark, small_dir).collect()
-    k = min(10, len(users))
-    per_movie = {}
-    for r in recs:
-        per_movie.setdefault(r.movie_id, []).append(r.rank)
-    assert all(sorted(v) == list(range(1, k + 1)) for v in per_movie.values())
-
-
 def test_subset_recommendations_match_all(spark, small_dir):
     everyone = {(r.user_id, r.rank): r.score for r in modeling.recommend_for_all_users(spark, small_dir).collect()}
     subset = modeling.recommend_for_users(spark, small_dir).collect()
+    assert subset
     for r in subset:
         assert abs(everyone[(r.user_id, r.rank)] - r.score) <= 1e-5 * max(1.0, abs(r.score))
 
@@ -131,18 +103,18 @@ def test_titles_for_user_and_users_for_movie(spark, small_dir):
     assert none == 0
 
 
-def test_answers_for_requests(spark, small_dir):
-    for job in (
-        modeling.answer_movie_rating_requests,
-        modeling.answer_listing_requests,
-        modeling.answer_recommend_movies_requests,
-        modeling.answer_recommend_users_requests,
-    ):
-        df = job(spark, small_dir)
-        assert df.count() >= 0
-    listing = modeling.answer_listing_requests(spark, small_dir)
-    per_request = listing.groupBy("request_id").agg(F.max("rank").alias("m"), F.count("*").alias("n")).collect()
-    assert all(r.m == r.n for r in per_request)
+def test_recommendation_answers_are_the_lists_of_the_asked_ids(spark, small_dir):
+    asked = {}
+    for r in modeling.validate_app_requests(spark, small_dir).where("status = 'ok'").collect():
+        asked.setdefault(r.route, {})[r.request_id] = r.target_id
+    lists = {(r.user_id, r["rank"]): r.movie_id for r in modeling.recommend_for_all_users(spark, small_dir).collect()}
+    answers = {(r.request_id, r["rank"]): r.movie_id for r in modeling.answer_recommend_movies_requests(spark, small_dir).collect()}
+    wanted = {(q, k): lists[u, k] for q, u in asked["recommend_movies"].items() for k in range(1, 11) if (u, k) in lists}
+    assert answers == wanted and answers
+    lists = {(r.movie_id, r["rank"]): r.user_id for r in modeling.recommend_for_all_movies(spark, small_dir).collect()}
+    answers = {(r.request_id, r["rank"]): r.user_id for r in modeling.answer_recommend_users_requests(spark, small_dir).collect()}
+    wanted = {(q, k): lists[m, k] for q, m in asked["recommend_users"].items() for k in range(1, 11) if (m, k) in lists}
+    assert answers == wanted and answers
 
 
 def test_recommend_from_ratings_laws(spark, small_dir):
@@ -156,26 +128,45 @@ def test_recommend_from_ratings_laws(spark, small_dir):
         assert all(a.score >= b.score - 1e-6 for a, b in zip(recs, recs[1:]))
 
 
-def test_shipped_matrix_top_k_matches_mllib(spark, small_dir):
-    from reelstats.operators import recommend
-
-    rec = modeling.shared_recommender(spark, small_dir)
-    fast = {(r.user_id, r.rank): r.score for r in recommend.recommend_for_all_users(rec, 10).collect()}
-    slow = {(r.user_id, r.rank): r.score for r in recommend.recommend_for_all_users_mllib(rec, 10).collect()}
-    assert fast.keys() == slow.keys()
-    assert all(abs(fast[key] - slow[key]) <= 1e-5 * max(1.0, abs(slow[key])) for key in slow)
-
-
-def test_subset_fallback_beyond_the_size_bound(spark, small_dir, monkeypatch):
-    from reelstats.operators import recommend
-
+def _assert_top_k(rows, query, match, score, queries, matches, k):
+    """Every query has its k distinct best matches, in order, with the dot products of the factors."""
+    by_query = {}
+    for r in sorted(rows, key=lambda r: r["rank"]):
+        by_query.setdefault(r[query], []).append(r)
+    assert by_query.keys() == queries.keys()
+    ids = sorted(matches)
+    table = np.stack([matches[i] for i in ids])
+    for q, found in by_query.items():
+        exact = dict(zip(ids, table @ queries[q], strict=True))
+        exact.pop(q if query == "movie_id" and match == "similar_movie_id" else None, None)
+        assert [r["rank"] for r in found] == list(range(1, min(k, len(exact)) + 1))
+        assert len({r[match] for r in found}) == len(found)
+        scores = [r[score] for r in found]
+        assert scores == sorted(scores, reverse=True)
+        assert np.allclose(scores, [exact[r[match]] for r in found], rtol=1e-5, atol=1e-5)
+        assert np.allclose(scores, sorted(exact.values(), reverse=True)[: len(found)], rtol=1e-5, atol=1e-5)
+
+
+@pytest.mark.parametrize("rows", [65_536, 40])
+def test_top_lists_equal_a_full_comparison(spark, small_dir, monkeypatch, rows):
+    """With few rows a block, the lists are merged from several blocks of both tables."""
+    monkeypatch.setattr(top_matches, "CANDIDATE_ROWS", rows)
+    monkeypatch.setattr(top_matches, "QUERY_ROWS", rows)
+    users, movies = _factor_maps(spark, small_dir)
     rec = modeling.shared_recommender(spark, small_dir)
-    users = modeling._requested_ids(spark, small_dir, "recommend_movies")
-    fast = {(r.user_id, r.rank): r.score for r in recommend.recommend_for_users(rec, users).collect()}
-    fast_movies = {(r.movie_id, r.rank): r.score for r in recommend.recommend_for_all_movies(rec).collect()}
-    monkeypatch.setattr(recommend, "MAX_SHIPPED_FACTOR_BYTES", 0)
-    slow = {(r.user_id, r.rank): r.score for r in recommend.recommend_for_users(rec, users).collect()}
-    slow_movies = {(r.movie_id, r.rank): r.score for r in recommend.recommend_for_all_movies(rec).collect()}
-    for a, b in ((fast, slow), (fast_movies, slow_movies)):
-        assert a.keys() == b.keys()
-        assert all(abs(a[key] - b[key]) <= 1e-5 * max(1.0, abs(b[key])) for key in b)
+    _assert_top_k(recommend.recommend_for_all_users(rec).collect(), "user_id", "movie_id", "score", users, movies, 10)
+    _assert_top_k(recommend.recommend_for_all_movies(rec).collect(), "movie_id", "user_id", "score", movies, users, 10)
+    units = {i: v / (np.linalg.norm(v) or 1) for i, v in movies.items()}
+    similar = modeling.similar_movies(spark, small_dir).collect()
+    _assert_top_k(similar, "movie_id", "similar_movie_id", "similarity", units, units, 10)
+    titles = {r.movie_id: r.title for r in Inputs(spark, small_dir).movies.collect()}
+    assert all(r.title == titles[r.similar_movie_id] for r in similar)
+
+
+def test_vectors_without_direction_are_similar_to_nothing(spark):
+    rows = [(1, [0.0, 0.0]), (2, [3.0, 0.0]), (3, [-1.0, 0.0])]
+    factors = spark.createDataFrame(rows, "id int, features array<float>")
+    rec = recommend.Recommender(SimpleNamespace(itemFactors=factors), None, None)
+    titles = spark.createDataFrame([(2, "Two")], "movie_id long, title string")
+    found = {(r.movie_id, r.similar_movie_id): (r.title, r.similarity) for r in recommend.similar_movies(rec, titles, 2).collect()}
+    assert found == {(1, 2): ("Two", 0.0), (1, 3): (None, 0.0), (2, 1): (None, 0.0), (2, 3): (None, -1.0), (3, 1): (None, 0.0), (3, 2): ("Two", -1.0)}
