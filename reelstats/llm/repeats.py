@@ -18,7 +18,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -114,14 +114,14 @@ def _text_anchors(texts: DataFrame, min_bytes: int) -> DataFrame:
 
 
 def _snippets(texts: DataFrame, min_bytes: int) -> DataFrame:
-    """The text around each wanted anchor, with its digest.
+    """The range and digest of the text around each wanted anchor.
 
     Where it repeats a snippet of the same text, only the range is given.
     ``texts`` has known and key (the text's rank), text_id, text and wanted.
     """
     key = texts.schema["key"].dataType
     kinds = {"known": "boolean", "key": key.simpleString(), "text_id": "binary", "anchor": "long", "start": "long", "end": "long"}
-    kinds |= {"digest": "binary", "snippet": "binary"}
+    kinds |= {"digest": "binary"}
     schema = to_arrow_schema(StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in kinds.items())))
 
     def around(rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -131,17 +131,16 @@ def _snippets(texts: DataFrame, min_bytes: int) -> DataFrame:
             seen, covered = set(), []
             for place, anchor in zip(places[chosen].tolist(), hashes.view(np.int64)[chosen].tolist(), strict=True):
                 start, end = max(0, place + GRAM - min_bytes), min(len(text), place + min_bytes)
-                snippet = text[start:end]
-                digest = hashlib.blake2b(snippet, digest_size=16).digest()
+                digest = hashlib.blake2b(text[start:end], digest_size=16).digest()
                 if (anchor, digest) not in seen:
                     seen.add((anchor, digest))
-                    yield *rank, text_id, anchor, start, end, digest, snippet
+                    yield *rank, text_id, anchor, start, end, digest
                 elif covered and start <= covered[-1][1]:
                     covered[-1] = covered[-1][0], end
                 else:
                     covered.append((start, end))
             for start, end in covered:
-                yield *rank, text_id, None, start, end, None, None
+                yield *rank, text_id, None, start, end, None
 
     ddl = ", ".join(f"{name} {kind}" for name, kind in kinds.items())
     return texts.mapInArrow(lambda b: batches_of(around(rows_of(b)), schema), ddl)
@@ -215,15 +214,23 @@ def repeated_ranges(texts: DataFrame, ranks: DataFrame, min_bytes: int) -> DataF
     snippets = written(_snippets(first_only, min_bytes), "repeat-snippets")
 
     within = snippets.where("anchor is null").select("text_id", "start", "end")
-    placed = snippets.where("anchor is not null").select(
-        "anchor", "digest", "end", F.struct(F.struct("known", "key").alias("rank"), "text_id", "start").alias("place")
-    )
-    classes = written(placed.groupBy("anchor", "digest").agg(F.min("place").alias("first")), "distinct-snippets")
-    copies = placed.join(classes, ["anchor", "digest"]).where("place != first").select("place.text_id", "place.start", "end")
+    place = F.struct(F.struct("known", "key").alias("rank"), "text_id", "start", "end").alias("place")
+    placed = snippets.where("anchor is not null").select("anchor", "digest", place)
+    classes = written(placed.groupBy("anchor", "digest").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("copies")), "distinct-snippets")
+    again = classes.where("copies > 1").select("anchor", "digest", "first")
+    copies = placed.join(small_side(again, F.lit(7)), ["anchor", "digest"]).where("place != first").select("place.text_id", "place.start", "place.end")
     sizes = classes.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    compared = classes.join(sizes, "anchor").select("anchor", "n", "first", F.col("first.text_id").alias("text_id"), F.col("first.start").alias("start"))
-    texts_of = snippets.where("anchor is not null").select("anchor", "text_id", "start", "snippet").distinct()
-    sized = written(texts_of.join(small_side(written(compared, "compared-snippets"), F.lit(4)), ["anchor", "text_id", "start"]), "compared-texts")
+    # Only snippets that differ from another one of their anchor are read, once each.
+    differing = classes.join(sizes, "anchor").groupBy(F.col("first.text_id").alias("text_id"), F.col("first.rank.key").alias("key"))
+    differing = written(differing.agg(F.collect_list(F.struct("anchor", "n", "first")).alias("places")), "differing-snippets")
+    read = texts.withColumnRenamed("key", "own_key").join(small_side(differing, 8 * F.size("places")), "text_id").where(F.col("own_key").eqNullSafe(F.col("key")))
+
+    def with_text(p: Column) -> Column:
+        start = p["first"]["start"]
+        snippet = F.substring("text", start.cast("int") + 1, (p["first"]["end"] - start).cast("int"))
+        return F.struct(p["anchor"].alias("anchor"), p["n"].alias("n"), p["first"].alias("first"), snippet.alias("snippet"))
+
+    sized = written(read.select(F.explode(F.transform("places", with_text)).alias("s")).select("s.*"), "compared-texts")
     few = _by_suffix_array(sized.where(F.col("n") <= SUFFIX_ARRAY_SNIPPETS), min_bytes)
     many = _by_windows(sized.where(F.col("n") > SUFFIX_ARRAY_SNIPPETS), min_bytes)
     return within.union(copies).union(few).union(many)
