@@ -27,8 +27,8 @@ MANTISSA_BITS = 10
 MULTIPLIERS = np.random.default_rng(20240229).integers(0, 1 << 63, REGISTERS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 # Groups up to this size are compared in full.
 SMALL_GROUP = 32
-# Texts of a block, compared with another block in one task.
-BLOCK = 256
+# Texts of a block, compared with another block in one task. A family's texts are sent once for each of its blocks.
+BLOCK = 1024
 # So many of the most frequent shingles are ranked by frequency, the others count as equally rare.
 RANKED_SHINGLES = 200_000
 # The smallest set size of each size class; classes span about 3 %.
@@ -330,6 +330,9 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
 
 
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One document of each group of near duplicates on five-word shingles, the one with the smallest key."""
+    """One document of each group of near duplicates on five-word shingles, the one with the smallest key.
+
+    Rows without a key are all kept, even exact copies; so are rows that repeat a kept key.
+    """
     dropped = near_duplicate_groups(docs, key, text).where("not kept").select(key).distinct()
     return docs.join(dropped, key, "left_anti")
