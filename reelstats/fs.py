@@ -43,3 +43,10 @@ def modified(spark: SparkSession, path: str) -> int:
     """When the newest file at or directly under ``path`` was written, in milliseconds."""
     hpath, fs = _path_and_fs(spark, path)
     return max([fs.getFileStatus(hpath).getModificationTime(), *(s.getModificationTime() for s in fs.listStatus(hpath))])
+
+
+def rename(spark: SparkSession, path: str, name: str) -> None:
+    """Give a file another name in its folder."""
+    hpath, fs = _path_and_fs(spark, path)
+    if not fs.rename(hpath, hpath.getParent().suffix(f"/{name}")):
+        raise OSError(f"cannot rename {path} to {name}")

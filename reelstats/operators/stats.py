@@ -95,16 +95,15 @@ def user_counts(valid: DataFrame) -> DataFrame:
 def user_titles(
     valid: DataFrame, movies: DataFrame, catalog_rows: int | None = None
 ) -> DataFrame:
-    """Per user, the titles of their ratings of catalog movies, repeats
-    included, ordered by movie id then time. One array per user: its size is
-    that user's rating count."""
+    """Per user: count and mean of the ratings, and the titles of those of catalog
+    movies, repeats included, ordered by movie id then time. One array per user:
+    its size is that user's rating count."""
     side = movie_side(movies, catalog_rows, ["title"])
-    entries = valid.join(side, "movie_id", "inner")
-    return entries.groupBy("user_id").agg(
-        F.transform(
-            F.array_sort(F.collect_list(F.struct("movie_id", "rated_at", "title"))),
-            lambda e: e["title"],
-        ).alias("titles")
+    entry = F.when(F.col("title").isNotNull(), F.struct("movie_id", "rated_at", "title"))
+    return valid.join(side, "movie_id", "left").groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("n_ratings"),
+        F.avg("rating").alias("avg_rating"),
+        F.transform(F.array_sort(F.collect_list(entry)), lambda e: e["title"]).alias("titles"),
     )
 
 
@@ -119,16 +118,9 @@ def user_stats(
     ``with_titles=False`` skips the lists (a null column) for very heavy
     users; counts and means are plain aggregates either way.
     """
-    counts = user_counts(valid)
     if not with_titles:
-        return counts.withColumn("titles", F.lit(None).cast("array<string>"))
-    titles = user_titles(valid, movies, catalog_rows)
-    return counts.join(titles, "user_id", "left").select(
-        "user_id",
-        "n_ratings",
-        "avg_rating",
-        F.coalesce(F.col("titles"), F.array().cast("array<string>")).alias("titles"),
-    )
+        return user_counts(valid).withColumn("titles", F.lit(None).cast("array<string>"))
+    return user_titles(valid, movies, catalog_rows)
 
 
 def rating_histogram(valid: DataFrame) -> DataFrame:

@@ -89,10 +89,14 @@ def apply_feed(
     return spark.read.parquet(f"{root}/v={applied}")
 
 
-def upsert_rating_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge every feed batch into the current table; return it canonical."""
+def upsert_rating_updates(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Merge every feed batch into the current table; return it canonical.
+
+    A run with the ``target`` folder of an earlier one applies only the batches
+    that are not in it yet. Without one, each run starts anew in scratch space.
+    """
     t = Inputs(spark, data_dir)
-    root = scratch_path(spark, "current_ratings")
+    root = target or scratch_path(spark, "current_ratings")
     table = apply_feed(spark, root, t.raw("movie_ratings"), t.raw("rating_updates"))
     return updates.current_ratings(table)
 

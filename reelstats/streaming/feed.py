@@ -1,19 +1,18 @@
 """Streaming jobs over the rating feed.
 
 The feed is read with ``readStream`` from a folder where its files land in
-arrival order. Every job keeps its progress in a checkpoint folder and runs
-with an ``availableNow`` trigger (a scheduled job) or any other trigger;
-stopping and starting it again with the same folders resumes where it
-stopped.
-
-* :func:`run_current_ratings` applies feed rows to the current ratings table
-  and keeps per-movie counts and sums incrementally, replacing a changed
-  rating's old value.
-* :func:`run_user_activity` counts each user's distinct feed ratings with
-  Spark's streaming de-duplication and aggregation state.
-* :func:`run_hourly_volume` counts ratings per event hour, judging each rating
-  by its earliest arrival, emits an hour once no on-time row can still
-  arrive, and sets late ratings aside.
+arrival order. What a job must remember of single ratings is kept by Spark's
+state store. Each micro-batch adds only its own rows to plain tables, in a
+folder ``batch=<number>`` that a repeated batch replaces; reading a table sums or
+merges them. So a job that is stopped and started again with the same folders
+goes on where it stopped, and nothing counts twice.
+
+* :func:`run_current_ratings` adds feed rows to the current ratings and corrects
+  the movies' counts and sums, replacing a changed rating's old value.
+* :func:`run_user_activity` counts each user's distinct feed ratings.
+* :func:`run_hourly_volume` counts ratings per event hour, judging each rating by
+  its earliest arrival, emits an hour once no on-time row can still arrive,
+  and emits it again when late ones do.
 """
 
 from __future__ import annotations
@@ -21,11 +20,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelstats import fs
 from reelstats.functions.times import epoch_to_utc
 from reelstats.functions.validity import is_valid_update_row
 from reelstats.operators import updates
 from reelstats.sources.raw import UPDATES_SCHEMA
-from reelstats.streaming.state import BASE_EPOCH, VersionedTables
 
 RATING_KEY = ["userId", "movieId", "rating", "timestamp"]
 
@@ -59,128 +58,57 @@ def _run(stream_writer, checkpoint: str, available_now: bool) -> None:
     return query
 
 
-# ---------------------------------------------------------------- current ratings and movie means
-# The current table is a snapshot plus the changed versions of later epochs
-# ("deltas"): a micro-batch writes only the pairs it touched, and every
-# ``compact_every`` epochs the deltas are folded into a new snapshot. Reading
-# merges the newest snapshot with the deltas after it (the version order makes
-# that merge exact in any order).
-DEFAULT_COMPACT_EVERY = 16
-# Snapshot and deltas are partitioned by a hash bucket of the user, so a
-# micro-batch reads only the buckets its touched pairs fall in.
-DEFAULT_BUCKETS = 64
+def _store(rows: DataFrame, root: str, table: str, batch: int) -> DataFrame:
+    """The rows written as one batch of a table, and read again."""
+    path = f"{root}/{table}/batch={batch}"
+    rows.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def _with_bucket(df: DataFrame, buckets: int) -> DataFrame:
-    return df.withColumn("bucket", F.pmod(F.xxhash64("user_id"), F.lit(buckets)).cast("int"))
+def _stored(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """All batches of a table, with their number as ``batch``."""
+    return spark.read.parquet(f"{root}/{table}")
 
 
-def _movie_sums(versions: DataFrame) -> DataFrame:
-    return versions.groupBy("movie_id").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s")
-    )
+# ---------------------------------------------------------------- current ratings and movie means
+def _movie_sums(versions: DataFrame, sign: int = 1) -> DataFrame:
+    return versions.groupBy("movie_id").agg((F.count("*") * sign).alias("n"), (F.sum("rating") * sign).alias("s"))
 
 
-def initialize_current(state: VersionedTables, raw_ratings: DataFrame, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Epoch ``-1``: the base ratings, one row per pair, and their movie sums."""
-    if state.is_committed(BASE_EPOCH):
-        return
-    current = updates.merge_versions(updates.base_versions(raw_ratings))
-    state.write("snapshot", BASE_EPOCH, _with_bucket(current, buckets), partition_by="bucket")
-    state.write("movie_sums", BASE_EPOCH, _movie_sums(state.read("snapshot", BASE_EPOCH)))
-    state.commit(BASE_EPOCH)
-
-
-def _current_as_of(state: VersionedTables, epoch: int, pairs: DataFrame | None = None) -> DataFrame:
-    """The current versions after committed epoch ``epoch`` (all pairs, or only
-    ``pairs``): newest snapshot at or before it, merged with later deltas."""
-    snapshots = [e for e in state.epochs_of("snapshot") if e <= epoch]
-    base_epoch = snapshots[-1]
-    parts = [state.read("snapshot", base_epoch)]
-    deltas = state.read_committed("delta", after=base_epoch)
-    if deltas is not None:
-        parts.append(deltas.where(F.col("epoch") <= epoch).drop("epoch"))
-    if pairs is not None:
-        if "bucket" in pairs.columns:
-            touched = sorted(r[0] for r in pairs.select("bucket").distinct().collect())
-            parts = [p.where(F.col("bucket").isin(touched)) for p in parts]
-        parts = [p.join(pairs.select("user_id", "movie_id"), ["user_id", "movie_id"], "left_semi") for p in parts]
-    if len(parts) == 1 and pairs is None:
-        return parts[0]
-    return updates.merge_versions(*parts)
-
-
-def apply_current_batch(
-    state: VersionedTables,
-    batch: DataFrame,
-    epoch: int,
-    compact_every: int = DEFAULT_COMPACT_EVERY,
-    buckets: int = DEFAULT_BUCKETS,
-) -> None:
-    """Merge one micro-batch: write the touched pairs' new versions and the
-    movie sums with the changed ratings' old values replaced."""
-    if state.is_committed(epoch):
-        return
-    prev = state.latest_before(epoch)
-    arrived = updates.update_versions(batch)
-    touched = _with_bucket(arrived.select("user_id", "movie_id").distinct(), buckets)
-    old = _current_as_of(state, prev, touched)
-    new = updates.merge_versions(old, arrived)
-    state.write("delta", epoch, _with_bucket(new.select(*updates.VERSION_COLUMNS), buckets), partition_by="bucket")
-    delta = (
-        _movie_sums(new)
-        .unionByName(_movie_sums(old).select("movie_id", (-F.col("n")).alias("n"), (-F.col("s")).alias("s")))
-        .groupBy("movie_id")
-        .agg(F.sum("n").alias("n"), F.sum("s").alias("s"))
-    )
-    merged = (
-        state.read("movie_sums", prev)
-        .unionByName(delta)
-        .groupBy("movie_id")
-        .agg(F.sum("n").alias("n"), F.sum("s").alias("s"))
-        .where(F.col("n") > 0)
-    )
-    state.write("movie_sums", epoch, merged)
-    committed = state.committed_epochs()
-    last_snapshot = state.epochs_of("snapshot")[-1]
-    if len([e for e in committed if e > last_snapshot]) + 1 >= compact_every:
-        parts = [state.read("snapshot", last_snapshot), state.read("delta", epoch)]
-        since = state.read_committed("delta", after=last_snapshot)
-        if since is not None:
-            parts.append(since.drop("epoch"))
-        merged_snapshot = _with_bucket(updates.merge_versions(*parts), buckets)
-        state.write("snapshot", epoch, merged_snapshot, partition_by="bucket")
-    state.commit(epoch)
-
-
-def run_current_ratings(
-    spark: SparkSession,
-    feed: DataFrame,
-    raw_ratings: DataFrame,
-    state_root: str,
-    checkpoint: str,
-    available_now: bool = True,
-    compact_every: int = DEFAULT_COMPACT_EVERY,
-    buckets: int = DEFAULT_BUCKETS,
-):
-    state = VersionedTables(spark, state_root)
-    initialize_current(state, raw_ratings, buckets)
-    writer = feed.writeStream.foreachBatch(
-        lambda df, epoch: apply_current_batch(state, df, epoch, compact_every, buckets)
-    )
+def _start_from(spark: SparkSession, raw_ratings: DataFrame, root: str) -> None:
+    """Batch -1: the base ratings, one version per pair, and their movie sums."""
+    if not fs.exists(spark, f"{root}/movie_sums/batch=-1/_SUCCESS"):
+        base = _store(updates.merge_versions(updates.base_versions(raw_ratings)), root, "versions", -1)
+        _store(_movie_sums(base), root, "movie_sums", -1)
+
+
+def _apply_ratings(batch: DataFrame, number: int, root: str) -> None:
+    """Store the batch's rating versions, and per movie what they add to its count and sum.
+
+    Only the pairs of the batch are looked up in what was stored before.
+    """
+    spark = batch.sparkSession
+    arrived = _store(updates.merge_versions(updates.update_versions(batch)), root, "versions", number)
+    before = _stored(spark, root, "versions").where(F.col("batch") < number)
+    old = updates.merge_versions(before.join(arrived.select("user_id", "movie_id"), ["user_id", "movie_id"], "left_semi"))
+    changes = _movie_sums(updates.merge_versions(old, arrived)).union(_movie_sums(old, -1))
+    _store(changes.groupBy("movie_id").agg(F.sum("n").alias("n"), F.sum("s").alias("s")), root, "movie_sums", number)
+
+
+def run_current_ratings(spark: SparkSession, feed: DataFrame, raw_ratings: DataFrame, root: str, checkpoint: str, available_now: bool = True):
+    """Apply the feed to the ratings under ``root``, which start as ``raw_ratings``."""
+    _start_from(spark, raw_ratings, root)
+    writer = feed.writeStream.foreachBatch(lambda df, number: _apply_ratings(df, number, root))
     return _run(writer, checkpoint, available_now)
 
 
-def current_ratings(spark: SparkSession, state_root: str) -> DataFrame:
-    state = VersionedTables(spark, state_root)
-    return updates.current_ratings(_current_as_of(state, state.committed_epochs()[-1]))
+def current_ratings(spark: SparkSession, root: str) -> DataFrame:
+    return updates.current_ratings(updates.merge_versions(_stored(spark, root, "versions")))
 
 
-def movie_means(spark: SparkSession, state_root: str) -> DataFrame:
-    sums = VersionedTables(spark, state_root).latest("movie_sums")
-    return sums.select(
-        "movie_id", F.col("n").cast("bigint").alias("n_ratings"), (F.col("s") / F.col("n")).alias("avg_rating")
-    )
+def movie_means(spark: SparkSession, root: str) -> DataFrame:
+    sums = _stored(spark, root, "movie_sums").groupBy("movie_id").agg(F.sum("n").alias("n_ratings"), F.sum("s").alias("s"))
+    return sums.select("movie_id", "n_ratings", (F.col("s") / F.col("n_ratings")).alias("avg_rating"))
 
 
 # ---------------------------------------------------------------- user activity
@@ -192,204 +120,70 @@ def user_activity_updates(feed: DataFrame) -> DataFrame:
     """
     f = feed
     valid = f.where(is_valid_update_row(f.userId, f.movieId, f.rating, f.timestamp, f.arrivedAt))
-    return (
-        valid.dropDuplicates(RATING_KEY)
-        .groupBy("userId")
-        .agg(F.count(F.lit(1)).alias("n_ratings"), F.max("timestamp").alias("last_ts"))
-    )
+    return valid.dropDuplicates(RATING_KEY).groupBy(F.col("userId").alias("user_id")).agg(F.count("*").alias("n_ratings"), F.max("timestamp").alias("last_ts"))
 
 
-def apply_user_activity_batch(state: VersionedTables, changed: DataFrame, epoch: int) -> None:
-    """Append the new totals of users that changed in this micro-batch."""
-    if state.is_committed(epoch):
-        return
-    state.write("user_changes", epoch, changed.select(F.col("userId").alias("user_id"), "n_ratings", "last_ts"))
-    state.commit(epoch)
-
-
-def run_user_activity(spark: SparkSession, feed: DataFrame, state_root: str, checkpoint: str, available_now: bool = True):
-    state = VersionedTables(spark, state_root)
-    writer = (
-        user_activity_updates(feed)
-        .writeStream.outputMode("update")
-        .foreachBatch(lambda df, epoch: apply_user_activity_batch(state, df, epoch))
-    )
+def run_user_activity(spark: SparkSession, feed: DataFrame, root: str, checkpoint: str, available_now: bool = True):
+    """Store the new totals of the users whose ratings arrive."""
+    writer = user_activity_updates(feed).writeStream.outputMode("update").foreachBatch(lambda df, number: _store(df, root, "user_totals", number))
     return _run(writer, checkpoint, available_now)
 
 
-def user_activity(spark: SparkSession, state_root: str) -> DataFrame:
-    """Each user's latest totals: the row of the newest epoch that changed them."""
-    changes = VersionedTables(spark, state_root).read_committed("user_changes")
-    latest = changes.groupBy("user_id").agg(F.max_by(F.struct("n_ratings", "last_ts"), F.col("epoch")).alias("w"))
-    return latest.select("user_id", "w.n_ratings", epoch_to_utc(F.col("w.last_ts")).alias("last_rated_at"))
+def user_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Each user's latest totals. Totals only grow, so these are the largest."""
+    latest = _stored(spark, root, "user_totals").groupBy("user_id").agg(F.max("n_ratings").alias("n_ratings"), F.max("last_ts").alias("last_ts"))
+    return latest.select("user_id", "n_ratings", epoch_to_utc(F.col("last_ts")).alias("last_rated_at"))
 
 
 # ---------------------------------------------------------------- hourly volume
-# State: each rating's earliest arrival, kept as a snapshot plus per-epoch
-# deltas (keys that are new or arrived earlier than known), and per-hour
-# on-time and late counts maintained from those deltas. A micro-batch writes
-# its deltas and the small hours table; it never rewrites the arrivals.
-def _key_match(left: DataFrame, right: DataFrame) -> list:
-    """Null-safe equality on the rating key (a null or NaN rating is a value)."""
-    return [left[c].eqNullSafe(right[c]) for c in RATING_KEY]
-
-
-def _late(first_arrival, timestamp, lateness_seconds: int):
-    end_s = timestamp - F.pmod(timestamp, F.lit(3600)) + F.lit(3600)
-    return first_arrival > F.timestamp_seconds(end_s + F.lit(lateness_seconds))
-
-
-def _hour_start(timestamp):
-    return timestamp - F.pmod(timestamp, F.lit(3600))
-
-
-def _arrivals_as_of(state: VersionedTables, epoch: int, keys: DataFrame | None = None) -> DataFrame | None:
-    snapshots = [e for e in state.epochs_of("arrival_snapshot") if e <= epoch]
-    parts = []
-    after = None
-    if snapshots:
-        after = snapshots[-1]
-        parts.append(state.read("arrival_snapshot", after))
-    deltas = state.read_committed("arrival_delta", after=after)
-    if deltas is not None:
-        parts.append(deltas.where(F.col("epoch") <= epoch).select(*RATING_KEY, "first_arrival"))
-    if not parts:
-        return None
-    if keys is not None:
-        parts = [p.join(keys, _key_match(p, keys), "left_semi") for p in parts]
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    return union.groupBy(*RATING_KEY).agg(F.min("first_arrival").alias("first_arrival"))
-
-
-def apply_volume_batch(
-    state: VersionedTables,
-    batch: DataFrame,
-    epoch: int,
-    lateness_seconds: int,
-    compact_every: int = DEFAULT_COMPACT_EVERY,
-) -> None:
-    """Record earlier-than-known arrivals, update the hour counts, and emit the
-    hours that became final.
-
-    Progress is the latest arrival seen so far; an hour is final once progress
-    passed the hour's end plus the allowed lateness. Each final hour is
-    emitted once (``emitted`` keeps every hour emitted up to the epoch).
+def first_arrivals(feed: DataFrame) -> DataFrame:
+    """Each rating that arrived in a micro-batch, with its earliest arrival and the times of its first and latest batch.
+
+    A redelivered rating comes again with a later batch than its first.
     """
-    if state.is_committed(epoch):
-        return
-    prev = state.latest_before(epoch)
-    arrivals = batch.groupBy(*RATING_KEY).agg(F.min("arrivedAt").alias("first_arrival"))
-    old = None if prev is None else _arrivals_as_of(state, prev, arrivals.select(*RATING_KEY))
-    if old is None:
-        changed = arrivals.withColumn("old_arrival", F.lit(None).cast("timestamp"))
-    else:
-        known = old.withColumnRenamed("first_arrival", "old_arrival")
-        changed = arrivals.join(known, _key_match(arrivals, known), "left").select(
-            *[arrivals[c] for c in RATING_KEY], "first_arrival", "old_arrival"
-        )
-    changed = changed.where(F.col("old_arrival").isNull() | (F.col("first_arrival") < F.col("old_arrival")))
-    state.write("arrival_delta", epoch, changed.select(*RATING_KEY, "first_arrival", "old_arrival"))
-    changed = state.read("arrival_delta", epoch)
-    ts = F.col("timestamp")
-    new_late = _late(F.col("first_arrival"), ts, lateness_seconds)
-    old_late = _late(F.col("old_arrival"), ts, lateness_seconds)
-    had_old = F.col("old_arrival").isNotNull()
-    contributions = changed.select(
-        _hour_start(ts).alias("h"),
-        (F.when(~new_late, 1).otherwise(0) - F.when(had_old & ~old_late, 1).otherwise(0)).alias("n_ratings"),
-        (F.when(new_late, 1).otherwise(0) - F.when(had_old & old_late, 1).otherwise(0)).alias("n_late"),
-        F.col("first_arrival").alias("arrival"),
-    )
-    hours = contributions.groupBy("h").agg(
-        F.sum("n_ratings").alias("n_ratings"), F.sum("n_late").alias("n_late"), F.max("arrival").alias("arrival")
-    )
-    if prev is not None:
-        hours = state.read("hours", prev).unionByName(hours).groupBy("h").agg(
-            F.sum("n_ratings").alias("n_ratings"), F.sum("n_late").alias("n_late"), F.max("arrival").alias("arrival")
-        )
-    state.write("hours", epoch, hours)
-    hours = state.read("hours", epoch)
-    progress_s = F.unix_seconds(hours.select(F.max("arrival")).scalar())
-    final = hours.where(F.col("h") + F.lit(3600 + lateness_seconds) < progress_s).select(
-        epoch_to_utc(F.col("h")).alias("event_hour"),
-        F.col("n_ratings").cast("bigint"),
-        F.col("n_late").cast("bigint"),
-        F.lit(epoch).alias("emitted_epoch"),
-    )
-    if prev is not None:
-        before = state.read("emitted", prev)
-        final = before.unionByName(final.join(before.select("event_hour"), "event_hour", "left_anti"))
-    state.write("emitted", epoch, final)
-    committed = state.committed_epochs()
-    snapshots = state.epochs_of("arrival_snapshot")
-    since = [e for e in committed if not snapshots or e > snapshots[-1]]
-    if len(since) + 1 >= compact_every:
-        state.write("arrival_snapshot", epoch, _arrivals_as_of_including(state, epoch))
-    state.commit(epoch)
-
-
-def _arrivals_as_of_including(state: VersionedTables, epoch: int) -> DataFrame:
-    """All arrivals after committed epochs plus the (not yet committed) ``epoch``."""
-    prev = state.latest_before(epoch)
-    parts = [state.read("arrival_delta", epoch).select(*RATING_KEY, "first_arrival")]
-    if prev is not None:
-        parts.append(_arrivals_as_of(state, prev))
-    union = parts[0]
-    for p in parts[1:]:
-        if p is not None:
-            union = union.unionByName(p)
-    return union.groupBy(*RATING_KEY).agg(F.min("first_arrival").alias("first_arrival"))
-
-
-def hourly_counts(first_arrivals: DataFrame, lateness_seconds: int) -> DataFrame:
-    """On-time and late ratings per event hour from each rating's first arrival."""
-    ts = F.col("timestamp")
-    late = _late(F.col("first_arrival"), ts, lateness_seconds)
-    return (
-        first_arrivals.select(_hour_start(ts).alias("h"), late.alias("late"))
-        .groupBy("h")
-        .agg(F.count_if(~F.col("late")).alias("n_ratings"), F.count_if(F.col("late")).alias("n_late"))
-        .select(epoch_to_utc(F.col("h")).alias("event_hour"), "n_ratings", "n_late")
-    )
+    now = feed.withColumn("batch_time", F.current_timestamp())
+    return now.groupBy(*RATING_KEY).agg(F.min("arrivedAt").alias("first_arrival"), F.min("batch_time").alias("first_batch"), F.max("batch_time").alias("last_batch"))
 
 
-def run_hourly_volume(
-    spark: SparkSession,
-    feed: DataFrame,
-    state_root: str,
-    checkpoint: str,
-    lateness_seconds: int = 24 * 3600,
-    available_now: bool = True,
-    compact_every: int = DEFAULT_COMPACT_EVERY,
-):
-    state = VersionedTables(spark, state_root)
-    writer = feed.writeStream.foreachBatch(
-        lambda df, epoch: apply_volume_batch(state, df, epoch, lateness_seconds, compact_every)
-    )
+def _apply_volume(arrivals: DataFrame, number: int, root: str, lateness: int) -> None:
+    """Store the batch's new ratings and their counts per hour, then the hours that are final and changed.
+
+    An hour is final once a rating arrived more than ``lateness`` seconds after its end.
+    """
+    spark = arrivals.sparkSession
+    hour = F.col("timestamp") - F.pmod("timestamp", F.lit(3600))
+    late = F.col("first_arrival") > F.timestamp_seconds(F.col("hour") + 3600 + lateness)
+    fresh = arrivals.where("first_batch = last_batch").select(*RATING_KEY, "first_arrival", hour.alias("hour")).withColumn("late", late)
+    stored = _store(fresh, root, "arrivals", number)
+    counts = stored.groupBy("hour").agg(F.count_if(~F.col("late")).alias("n_ratings"), F.count_if("late").alias("n_late"), F.max("first_arrival").alias("arrival"))
+    _store(counts, root, "hours", number)
+
+    upto = _stored(spark, root, "hours").where(F.col("batch") <= number)
+    progress = upto.agg(F.unix_seconds(F.max("arrival")).alias("now"), F.unix_seconds(F.max(F.when(F.col("batch") < number, F.col("arrival")))).alias("before")).head()
+    final_at = lambda second: F.coalesce(F.col("hour") + 3600 + lateness < F.lit(second).cast("long"), F.lit(False))
+    totals = upto.groupBy("hour").agg(F.sum("n_ratings").alias("n_ratings"), F.sum("n_late").alias("n_late"), F.max("batch").alias("changed"))
+    due = totals.where(final_at(progress["now"]) & (~final_at(progress["before"]) | (F.col("changed") == number)))
+    _store(due.drop("changed"), root, "final_hours", number)
+
+
+def run_hourly_volume(spark: SparkSession, feed: DataFrame, root: str, checkpoint: str, lateness_seconds: int = 24 * 3600, available_now: bool = True):
+    """Count the feed per event hour. The feed must come in the order of arrival."""
+    writer = first_arrivals(feed).writeStream.outputMode("update").foreachBatch(lambda df, number: _apply_volume(df, number, root, lateness_seconds))
     return _run(writer, checkpoint, available_now)
 
 
-def hourly_volume(spark: SparkSession, state_root: str, lateness_seconds: int = 24 * 3600) -> DataFrame:
-    """Counts per event hour over the whole feed read so far (the maintained
-    hours table; the lateness is the one the stream ran with)."""
-    hours = VersionedTables(spark, state_root).latest("hours")
-    return hours.where((F.col("n_ratings") + F.col("n_late")) > 0).select(
-        epoch_to_utc(F.col("h")).alias("event_hour"),
-        F.col("n_ratings").cast("bigint"),
-        F.col("n_late").cast("bigint"),
-    )
+def hourly_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Counts per event hour over the whole feed read so far."""
+    hours = _stored(spark, root, "hours").groupBy("hour").agg(F.sum("n_ratings").alias("n_ratings"), F.sum("n_late").alias("n_late"))
+    return hours.select(epoch_to_utc(F.col("hour")).alias("event_hour"), "n_ratings", "n_late")
 
 
-def late_ratings(spark: SparkSession, state_root: str, lateness_seconds: int = 24 * 3600) -> DataFrame:
+def late_ratings(spark: SparkSession, root: str) -> DataFrame:
     """The ratings set aside as late, with their first arrival."""
-    state = VersionedTables(spark, state_root)
-    seen = _arrivals_as_of(state, state.committed_epochs()[-1])
-    return seen.where(_late(F.col("first_arrival"), F.col("timestamp"), lateness_seconds))
+    return _stored(spark, root, "arrivals").where("late").select(*RATING_KEY, "first_arrival")
 
 
-def emitted_hours(spark: SparkSession, state_root: str) -> DataFrame:
-    """Hours emitted as final while the stream ran, each once, with the epoch
-    that emitted them."""
-    return VersionedTables(spark, state_root).latest("emitted")
+def final_hours(spark: SparkSession, root: str) -> DataFrame:
+    """The hours emitted as final, each as it was emitted last, and how often that was."""
+    emitted = _stored(spark, root, "final_hours").groupBy("hour").agg(F.max_by(F.struct("n_ratings", "n_late"), "batch").alias("last"), F.count("*").alias("n_emitted"))
+    return emitted.select(epoch_to_utc(F.col("hour")).alias("event_hour"), "last.*", "n_emitted")

@@ -13,7 +13,7 @@ from reelstats.sources.raw import TABLE_SCHEMAS, table_path
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in TABLE_SCHEMAS:
+    for name in (n for n in TABLE_SCHEMAS if n in sql):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{table_path(data_dir, name)}')")
     rel = con.sql(sql)
     return rel.columns, rel.fetchall()

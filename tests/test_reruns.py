@@ -5,10 +5,15 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from reelstats import fs
 from reelstats.operators import recommend
-from reelstats.plans import jobs, modeling
+from reelstats.operators.updates import CURRENT_RATINGS_SQL, MOVIE_MEANS_OF_CURRENT_SQL
+from reelstats.plans import feed, jobs, modeling
 from reelstats.session import scratch_path
+from reelstats.sources import exports
 from reelstats.sources.raw import RAW_SCHEMAS, read_raw
+from reelstats.streaming import feed as streaming
+from tests.compare import assert_same_rows
 
 
 def test_ingest_rerun_leaves_one_copy(spark, odd_dir):
@@ -52,3 +57,40 @@ def test_table_shape_counts_columns_outside_the_declared_schema(spark, odd_dir):
         (table.withColumn("extra", F.lit(1)) if name == "movie_links" else table).write.parquet(f"{root}/{name}.parquet")
     shapes = {r["table_name"]: r["column_names"] for r in jobs.table_shape(spark, root).collect()}
     assert shapes["movie_links"][-1] == "extra" and "extra" not in shapes["movie_tags"]
+
+
+def test_named_targets_are_replaced_or_resumed(spark, odd_dir):
+    root = scratch_path(spark, "targets")
+    ratings = [jobs.ingest_ratings(spark, odd_dir, f"{root}/ratings").count() for _ in range(2)]
+    assert ratings[0] == ratings[1] == spark.read.parquet(f"{root}/ratings/ratings").count()
+    rows = [modeling.train_recommender(spark, odd_dir, f"{root}/model").first() for _ in range(2)]
+    assert rows[0] == rows[1]
+    saved = recommend.load_recommender(spark, f"{root}/model")
+    split = modeling.prepared_split(spark, odd_dir)
+    assert recommend.held_out_error(saved, split.where("split = 'test'")).first().rmse == pytest.approx(rows[0].rmse)
+    # The first run stops after two commits; the second goes on from there.
+    raw, updates = (read_raw(spark, odd_dir, n) for n in ("movie_ratings", "rating_updates"))
+    feed.apply_feed(spark, f"{root}/current", raw, updates, batches_per_commit=100, stop_after_commits=2)
+    begun = feed.committed_versions(spark, f"{root}/current")
+    resumed = feed.upsert_rating_updates(spark, odd_dir, f"{root}/current")
+    assert len(begun) == 3 and feed.committed_versions(spark, f"{root}/current")[:3] == begun
+    assert_same_rows(resumed, odd_dir, CURRENT_RATINGS_SQL)
+
+
+def test_repeated_feed_batches_change_nothing(spark, odd_dir):
+    root = scratch_path(spark, "repeated-batches")
+    raw, updates = (read_raw(spark, odd_dir, n) for n in ("movie_ratings", "rating_updates"))
+    streaming._start_from(spark, raw, root)
+    for number, part in ((0, "batchId < 300"), (0, "batchId < 300"), (1, "batchId >= 300"), (1, "batchId >= 300")):
+        streaming._apply_ratings(updates.where(part), number, root)
+    assert_same_rows(streaming.current_ratings(spark, root), odd_dir, CURRENT_RATINGS_SQL)
+    assert_same_rows(streaming.movie_means(spark, root), odd_dir, MOVIE_MEANS_OF_CURRENT_SQL)
+
+
+def test_chunk_files_carry_their_number(spark, odd_dir):
+    path = scratch_path(spark, "chunks")
+    raw = read_raw(spark, odd_dir, "movie_ratings")
+    exports.export_rating_chunks(raw, path, 50_000)
+    chunks = -(-raw.count() // 50_000)
+    assert [fs.list_names(spark, f"{path}/chunk={n}") for n in range(1, chunks + 1)] == [[f"{n}.csv"] for n in range(1, chunks + 1)]
+    assert exports.read_rating_chunks(spark, path).count() == raw.count()
