@@ -2,23 +2,15 @@
 
 from __future__ import annotations
 
-import unicodedata
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
-
 
-@F.pandas_udf(StringType())
-def _composed(text: pd.Series) -> pd.Series:
-    """Unicode composed form, which no built-in function gives."""
-    return text.map(lambda t: unicodedata.normalize("NFC", t), na_action="ignore")
+from reelstats.functions.words import composed
 
 
 def tag_text(tag: Column) -> Column:
     """In lower case and composed form, with every run of Unicode white space as one space and none at the ends."""
-    return _composed(F.lower(F.trim(F.regexp_replace(tag, r"(?U)\s+", " "))))
+    return composed(F.lower(F.trim(F.regexp_replace(tag, r"(?U)\s+", " "))))
 
 
 def tag_usage(raw_tags: DataFrame) -> DataFrame:

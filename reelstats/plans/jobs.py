@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstats.operators import audit, catalog, clean, joins, lookups, profile, rankings, stats, tags
+from reelstats.operators import audit, catalog, clean, films, joins, lookups, past, profile, rankings, search, stats, tags
 from reelstats.plans.inputs import Inputs
 from reelstats.session import scratch_path
 from reelstats.sources.raw import RAW_SCHEMAS, RAW_TABLES, table_path
@@ -418,3 +418,24 @@ def audit_dataset(spark: SparkSession, data_dir: str, target: str | None = None)
 
 def tag_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return tags.tag_usage(Inputs(spark, data_dir).raw("movie_tags"))
+
+
+# ---------------------------------------------------------------- films, search and features
+def merge_movie_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Inputs(spark, data_dir)
+    return films.merge_movie_ids(t.movies, t.valid)
+
+
+def movie_search_index(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The word index as written to ``target``, by default a new scratch folder."""
+    t = Inputs(spark, data_dir)
+    path = target or scratch_path(spark, "movie_search_index")
+    search.write_search_index(search.movie_search_index(t.movies, t.raw("movie_tags")), path)
+    return spark.read.parquet(path)
+
+
+def past_rating_features(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The feature table as written to ``target``, by default a new scratch folder."""
+    path = target or scratch_path(spark, "past_rating_features")
+    past.past_rating_features(Inputs(spark, data_dir).raw("movie_ratings")).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
