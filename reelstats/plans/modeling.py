@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from reelstats import fs
 from reelstats.functions.validity import is_valid_update_row
-from reelstats.operators import backtest, latency, rankings, recommend, requests, stats, training, tuning
+from reelstats.operators import backtest, latency, ranking_quality, rankings, recommend, requests, stats, training, tuning, updates
 from reelstats.operators.joins import movie_side
 from reelstats.plans.inputs import Inputs
 from reelstats.plans.jobs import top_movie_id, top_user_id
@@ -196,6 +196,16 @@ def backtest_models(spark: SparkSession, data_dir: str, target: str | None = Non
     return backtest.backtest_models(training_rows, t.raw("rating_updates"), target or scratch_path(spark, "backtested_recommender"))
 
 
+def evaluate_recommendations(spark: SparkSession, data_dir: str, k: int = 10, target: str | None = None) -> DataFrame:
+    """Hit share and recall of the factorization's lists and of plain popularity; the lists, with
+    liked movies marked, are written to ``target``, by default a new scratch folder."""
+    split = prepared_split(spark, data_dir)
+    liked = _written(spark, ranking_quality.liked_movies(split), "liked_movies")
+    path = target or scratch_path(spark, "recommended_lists")
+    ranking_quality.recommended_lists(split, liked, shared_recommender(spark, data_dir), k).write.mode("overwrite").parquet(path)
+    return ranking_quality.list_quality(spark.read.parquet(path), liked)
+
+
 def _written(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     path = scratch_path(spark, purpose)
     df.write.mode("overwrite").parquet(path)
