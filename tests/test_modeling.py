@@ -170,3 +170,11 @@ def test_vectors_without_direction_are_similar_to_nothing(spark):
     titles = spark.createDataFrame([(2, "Two")], "movie_id long, title string")
     found = {(r.movie_id, r.similar_movie_id): (r.title, r.similarity) for r in recommend.similar_movies(rec, titles, 2).collect()}
     assert found == {(1, 2): ("Two", 0.0), (1, 3): (None, 0.0), (2, 1): (None, 0.0), (2, 3): (None, -1.0), (3, 1): (None, 0.0), (3, 2): ("Two", -1.0)}
+
+
+def test_block_counts_follow_the_tables():
+    """Rows copied between tasks stay few, however many of either side there are."""
+    for n_queries, n_candidates in ((1, 900_000), (13_000_000, 900_000), (900_000, 13_000_000), (5_000_000, 80_000_000)):
+        of_queries, of_candidates = top_matches._block_counts(n_queries, n_candidates, 12)
+        assert n_queries / of_queries <= top_matches.QUERY_ROWS and n_candidates / of_candidates <= top_matches.CANDIDATE_ROWS
+        assert n_queries * of_candidates + n_candidates * of_queries < 10 * (n_queries + n_candidates)
