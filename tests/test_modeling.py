@@ -178,3 +178,12 @@ def test_block_counts_follow_the_tables():
         of_queries, of_candidates = top_matches._block_counts(n_queries, n_candidates, 12)
         assert n_queries / of_queries <= top_matches.QUERY_ROWS and n_candidates / of_candidates <= top_matches.CANDIDATE_ROWS
         assert n_queries * of_candidates + n_candidates * of_queries < 10 * (n_queries + n_candidates)
+
+
+def test_large_training_sets_are_fitted_in_more_blocks(spark, monkeypatch):
+    settings = []
+    monkeypatch.setattr(recommend, "BLOCK_RATINGS", 5)
+    monkeypatch.setattr(recommend.ALS, "fit", lambda als, rows: settings.append((als.getNumUserBlocks(), als.getNumItemBlocks())))
+    rows = spark.range(200).selectExpr("id as user_id", "id % 7 as movie_id", "3.0 as rating")
+    recommend.fit_recommender(rows)
+    assert settings == [(40, 40)]
