@@ -180,10 +180,10 @@ def test_block_counts_follow_the_tables():
         assert n_queries * of_candidates + n_candidates * of_queries < 10 * (n_queries + n_candidates)
 
 
-def test_large_training_sets_are_fitted_in_more_blocks(spark, monkeypatch):
+def test_large_training_sets_are_fitted_in_more_blocks_and_leave_few_shuffles(spark, monkeypatch):
     settings = []
     monkeypatch.setattr(recommend, "BLOCK_RATINGS", 5)
-    monkeypatch.setattr(recommend.ALS, "fit", lambda als, rows: settings.append((als.getNumUserBlocks(), als.getNumItemBlocks())))
+    monkeypatch.setattr(recommend.ALS, "fit", lambda als, rows: settings.append((als.getNumUserBlocks(), als.getNumItemBlocks(), als.getCheckpointInterval())))
     rows = spark.range(200).selectExpr("id as user_id", "id % 7 as movie_id", "3.0 as rating")
     recommend.fit_recommender(rows)
-    assert settings == [(40, 40)]
+    assert settings == [(40, 40, 1)]
