@@ -14,15 +14,21 @@ from pyspark.sql.types import StructType
 
 STORE_ID_FIELD = "_id"
 
+# JSON repeats its field names in every document, so files are compressed. A compressed
+# file is read by one task, which bounds its rows.
+JSON_FILE_OPTIONS = {"compression": "gzip", "maxRecordsPerFile": "2000000"}
+
 
 def load_documents(
     df: DataFrame, location: str, mode: str, fmt: str = "json", options: dict[str, str] | None = None
 ) -> None:
     """One document per row. ``mode`` has no default: 'overwrite' makes a rerun
-    leave one copy, 'append' adds another copy per load."""
+    leave one copy, 'append' adds another copy per load. JSON files are compressed
+    unless ``options`` say otherwise."""
     if mode not in ("overwrite", "append"):
         raise ValueError("mode must be 'overwrite' or 'append'")
-    df.write.mode(mode).format(fmt).options(**(options or {})).save(location)
+    file_options = JSON_FILE_OPTIONS if fmt == "json" else {}
+    df.write.mode(mode).format(fmt).options(**(file_options | (options or {}))).save(location)
 
 
 def read_documents(

@@ -46,6 +46,16 @@ def test_document_store_overwrite_and_append(spark, odd_dir):
         documents.load_documents(raw, location, mode="ignore")
 
 
+def test_json_documents_are_written_compressed(spark):
+    rows = spark.range(20_000).selectExpr("id AS userId", "id % 7 AS movieId", "4.5D AS rating", "id AS timestamp")
+    location = scratch_path(spark, "compressed-documents")
+    documents.load_documents(rows, location, mode="overwrite")
+    size = spark.read.format("binaryFile").load(location).selectExpr("sum(length)").head()[0]
+    assert size < 20 * 20_000
+    back = documents.read_documents(spark, location, RATINGS_SCHEMA)
+    assert sorted(back.collect()) == sorted(rows.collect())
+
+
 def test_filtered_document_read_pushes_the_rating_filter(spark, odd_dir):
     location = scratch_path(spark, "docs")
     documents.load_documents(read_raw(spark, odd_dir, "movie_ratings"), location, mode="overwrite")
