@@ -165,3 +165,17 @@ def test_running_total(spark):
     for r in rows:
         running += r.v
         assert r.total == running
+
+
+def test_ratings_stay_in_place_for_a_table_of_movie_ids(spark):
+    valid = spark.range(30).selectExpr("id AS user_id", "id % 3 AS movie_id", "4.0D AS rating", "timestamp_seconds(id) AS rated_at")
+    ids = spark.range(1000).selectExpr("CAST(1 + id % 2 AS INT) AS movieId")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = lookups.ratings_by_movies(valid, ids)
+        assert sorted(r.user_id for r in found.collect()) == [i for i in range(30) if i % 3]
+        plan = spark.sparkContext._jvm.PythonSQLUtils.explainString(found._jdf.queryExecution(), "simple")
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
