@@ -187,3 +187,18 @@ def test_large_training_sets_are_fitted_in_more_blocks_and_leave_few_shuffles(sp
     rows = spark.range(200).selectExpr("id as user_id", "id % 7 as movie_id", "3.0 as rating")
     recommend.fit_recommender(rows)
     assert settings == [(40, 40, 1)]
+
+
+def test_long_vectors_that_point_elsewhere_are_left_out_early():
+    rng = np.random.default_rng(5)
+    queries = rng.normal(size=(50, 10)).astype(np.float32) * 0.1 + np.eye(10, dtype=np.float32)[0]
+    queries /= np.linalg.norm(queries, axis=1)[:, None]
+    matches = rng.normal(size=(5000, 10)).astype(np.float32)
+    axis = top_matches._axis(queries, matches)
+    lengths, angles = top_matches._polar(matches, axis)
+    query_angles = top_matches._polar(queries, axis)[1]
+    bounds = top_matches._bounds(lengths, angles, query_angles.min(), query_angles.max())
+    scores = queries @ matches.T
+    assert (scores <= bounds).all()
+    tenth_best = np.sort(scores, axis=1)[:, -10].min()
+    assert (bounds >= tenth_best).sum() < (lengths >= tenth_best).sum() / 4
