@@ -52,3 +52,11 @@ def test_features_never_see_the_present_or_the_future(spark):
     }
     earlier = past.past_rating_features(spark.createDataFrame(rows, RATINGS).where(F.col("timestamp") < start + 86_400))
     assert {tuple(r) for r in earlier.collect()} < {tuple(r) for r in features.collect()}
+
+
+def test_features_add_up_over_years(spark):
+    year = past.YEAR
+    times = [26 * year, 34 * year - 1, 34 * year, 34 * year + 1, 50 * year]
+    rows = [(user, 1, 1.0 + user, at) for user, at in enumerate(times)]
+    got = {r.user_id: (r.movie_n, r.movie_mean) for r in past.past_rating_features(spark.createDataFrame(rows, RATINGS)).collect()}
+    assert got == {0: (0, None), 1: (1, 1.0), 2: (2, 1.5), 3: (3, 2.0), 4: (4, 2.5)}

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from reelstats.operators import stats
+from reelstats.operators import past, stats
 from reelstats.plans import jobs, modeling
+from reelstats.sources.raw import read_raw
 
 
 def _plan(df) -> str:
@@ -44,3 +45,9 @@ def test_means_are_formed_before_a_shuffled_semi_join(spark, small_dir):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert 0 <= plan.index("Join LeftSemi") < plan.index("avg(")
+
+
+def test_past_features_deal_the_ratings_by_user_once(spark, small_dir):
+    plan = past.past_rating_features(read_raw(spark, small_dir, "movie_ratings"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(user_id") == plan.count("Scan parquet")
+    assert "Exchange hashpartitioning(user_id" in plan and "Exchange hashpartitioning(movie_id" in plan
