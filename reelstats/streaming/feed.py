@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats import fs
+from reelstats.functions.sizing import broadcast_if_within
 from reelstats.functions.times import epoch_to_utc
 from reelstats.functions.validity import is_valid_update_row
 from reelstats.operators import updates
@@ -28,6 +29,9 @@ from reelstats.sources.raw import UPDATES_SCHEMA
 
 RATING_KEY = ["userId", "movieId", "rating", "timestamp"]
 
+# Pairs of a micro-batch whose hashes are broadcast, at most; some 16 bytes each.
+BROADCAST_PAIRS = 10_000_000
+
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -85,12 +89,16 @@ def _start_from(spark: SparkSession, raw_ratings: DataFrame, root: str) -> None:
 def _apply_ratings(batch: DataFrame, number: int, root: str) -> None:
     """Store the batch's rating versions, and per movie what they add to its count and sum.
 
-    Only the pairs of the batch are looked up in what was stored before.
+    Only the pairs of the batch are looked up in what was stored before. They are found by
+    their hashes, so that the stored versions stay in place. A pair of equal hash that comes
+    along is taken off as it was added.
     """
     spark = batch.sparkSession
     arrived = _store(updates.merge_versions(updates.update_versions(batch)), root, "versions", number)
     before = _stored(spark, root, "versions").where(F.col("batch") < number)
-    old = updates.merge_versions(before.join(arrived.select("user_id", "movie_id"), ["user_id", "movie_id"], "left_semi"))
+    pair = F.xxhash64("user_id", "movie_id").alias("pair")
+    wanted = broadcast_if_within(arrived.select(pair), arrived.count(), BROADCAST_PAIRS)
+    old = updates.merge_versions(before.select("*", pair).join(wanted, "pair", "left_semi"))
     changes = _movie_sums(updates.merge_versions(old, arrived)).union(_movie_sums(old, -1))
     _store(changes.groupBy("movie_id").agg(F.sum("n").alias("n"), F.sum("s").alias("s")), root, "movie_sums", number)
 

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from reelstats.operators import past, stats
+from pyspark.sql import functions as F
+
+from reelstats.operators import past, stats, updates
 from reelstats.plans import jobs, modeling
+from reelstats.session import scratch_path
 from reelstats.sources.raw import read_raw
+from reelstats.streaming import feed
 
 
 def _plan(df) -> str:
@@ -51,3 +55,24 @@ def test_past_features_deal_the_ratings_by_user_once(spark, small_dir):
     plan = past.past_rating_features(read_raw(spark, small_dir, "movie_ratings"))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning(user_id") == plan.count("Scan parquet")
     assert "Exchange hashpartitioning(user_id" in plan and "Exchange hashpartitioning(movie_id" in plan
+
+
+def test_a_feed_batch_leaves_stored_versions_in_place(spark, small_dir, monkeypatch):
+    """The versions of the batch's pairs are found without a shuffle of all others."""
+    plans, merge = [], updates.merge_versions
+
+    def seen(*tables):
+        plans.append(tables[0]._jdf.queryExecution().executedPlan().toString())
+        return merge(*tables)
+
+    monkeypatch.setattr(updates, "merge_versions", seen)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        root = scratch_path(spark, "batch_plan")
+        feed._start_from(spark, read_raw(spark, small_dir, "movie_ratings"), root)
+        feed._apply_ratings(read_raw(spark, small_dir, "rating_updates").where(F.col("batchId") < 100), 0, root)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    lookup = next(plan for plan in plans if "LeftSemi" in plan)
+    assert "BroadcastHashJoin" in lookup and "Exchange hashpartitioning" not in lookup
